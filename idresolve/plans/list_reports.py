@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idresolve.functions.expressions import is_nonblank, lookup_key, line_kind, utc_day
-from idresolve.operators import audit, classify, export
+from idresolve.operators import approx, audit, classify, export
 from idresolve.operators.lines import nonblank_lines, unique_lines
 from idresolve.operators.ordering import with_position
 from idresolve.plans.lookups import convert_by_guid
@@ -140,3 +140,19 @@ def export_by_kind(spark: SparkSession, folder: str) -> DataFrame:
 def write_by_kind(lines: DataFrame, path: str) -> None:
     """Write ``(kind, value)`` lines as one text folder per kind under ``path``."""
     lines.select("kind", F.col("value").alias("text")).write.partitionBy("kind").text(path)
+
+
+def approx_distinct_values_per_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct non-empty values per list, from one sketch per list."""
+    return approx.distinct_values_per_list(load_lines(spark, folder))
+
+
+def approx_top_requested(spark: SparkSession, folder: str) -> DataFrame:
+    """Values making up at least 0.1% of non-empty lines, found without counting every value."""
+    values = _lines(spark, folder).select(F.col("line").alias("value"))
+    return approx.heavy_values(values)
+
+
+def list_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of non-empty lines per list, and the exact maximum."""
+    return approx.list_size_quantiles(unique_lines(load_lines(spark, folder)))
