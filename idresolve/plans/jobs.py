@@ -41,10 +41,13 @@ def _only_user_id():
 class ListInputs:
     """The tables a list-driven job reads, with the per-list settings resolved once."""
 
-    def __init__(self, cat: Catalog, lists: DataFrame, lines: DataFrame):
+    def __init__(self, cat: Catalog, lists: DataFrame, lines: DataFrame, kinds: DataFrame | None = None):
+        """``kinds`` (``list_id, kind_used``) fixes each list's kind instead of detecting
+        it from ``lines``, for callers that see only part of a list's lines."""
         self.cat = cat
         self.lists = audit.list_problems(lists)
         self.lines = nonblank_lines(lines).select("list_id", "line_no", "line")
+        self._kinds = kinds
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ListInputs":
@@ -52,6 +55,8 @@ class ListInputs:
 
     def kind_used(self) -> DataFrame:
         """``(list_id, kind_used)`` for valid convert lists: the declared kind, or the detected one for auto."""
+        if self._kinds is not None:
+            return self._kinds
         detected = classify.detect_kind(self.lines, GROUP).withColumnRenamed("kind", "_detected")
         valid = self.lists.where((F.col("command") == "convert") & F.col("reason").isNull())
         return valid.join(detected, "list_id", "left").select(
@@ -88,7 +93,7 @@ class ListInputs:
         return self.lists.where(F.col("reason").isNotNull()).select("list_id", "command", "reason")
 
 
-def _webext_filter(rows: DataFrame, lists: DataFrame, cat: Catalog) -> DataFrame:
+def webext_filter(rows: DataFrame, lists: DataFrame, cat: Catalog) -> DataFrame:
     """Keep rows of lists without the WebExtension flag, and WebExtension add-ons of lists with it."""
     wx = webext_addon_ids(cat).withColumn("_wx", F.lit(True))
     flags = lists.select("list_id", "webext")
@@ -103,7 +108,7 @@ def _webext_filter(rows: DataFrame, lists: DataFrame, cat: Catalog) -> DataFrame
 def convert_rows(inp: ListInputs) -> DataFrame:
     lists = inp.convert_lists()
     rows = resolve.convert(inp.keyed_lines(lists), inp.cat, GROUP)
-    return _webext_filter(rows, lists, inp.cat).select("list_id", *resolve.RESULT_COLUMNS)
+    return webext_filter(rows, lists, inp.cat).select("list_id", *resolve.RESULT_COLUMNS)
 
 
 def author_rows(inp: ListInputs) -> DataFrame:
@@ -113,7 +118,7 @@ def author_rows(inp: ListInputs) -> DataFrame:
 def expand_rows(inp: ListInputs) -> DataFrame:
     lists = inp.expand_lists()
     rows = resolve.expand(inp.keyed_lines(lists), inp.cat, GROUP)
-    return _webext_filter(rows, lists, inp.cat).select("list_id", *resolve.RESULT_COLUMNS)
+    return webext_filter(rows, lists, inp.cat).select("list_id", *resolve.RESULT_COLUMNS)
 
 
 def partition_rows(inp: ListInputs) -> DataFrame:
