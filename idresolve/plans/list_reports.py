@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idresolve.functions.expressions import is_nonblank, lookup_key, line_kind, utc_day
-from idresolve.operators import approx, audit, classify, export
+from idresolve.operators import approx, audit, classify, export, learn
 from idresolve.operators.lines import nonblank_lines, unique_lines
 from idresolve.operators.ordering import with_position
 from idresolve.plans.lookups import convert_by_guid
@@ -156,3 +156,16 @@ def approx_top_requested(spark: SparkSession, folder: str) -> DataFrame:
 def list_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of non-empty lines per list, and the exact maximum."""
     return approx.list_size_quantiles(unique_lines(load_lines(spark, folder)))
+
+
+def learned_kind_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the kind classifier on lines of known kind; per kind, held-out hits of the model and of the rules.
+
+    Lines of lists declaring id, guid or slug that name an add-on of that kind
+    are the labelled set; a hash of the list line holds a fifth of them out.
+    """
+    cat = load_catalog(spark, folder)
+    labelled = learn.labelled_lines(load_lists(spark, folder), _lines(spark, folder), cat)
+    train_rows, held_out = learn.split(labelled)
+    model = learn.train(train_rows)
+    return learn.evaluate(model, held_out)
