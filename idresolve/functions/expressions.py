@@ -39,9 +39,11 @@ def is_live(guid: Column | str = "guid") -> Column:
     """True for an add-on that can be returned by a lookup.
 
     A NULL guid fails, as does a tombstone guid; the prefix test is case-sensitive.
+    Written as ``IS NOT NULL AND NOT STARTSWITH`` so that a filter on it reaches
+    the Parquet scan; it is never NULL itself.
     """
     guid = _col(guid)
-    return F.coalesce(~guid.startswith(TOMBSTONE_PREFIX), F.lit(False))
+    return guid.isNotNull() & ~guid.startswith(TOMBSTONE_PREFIX)
 
 
 def is_digits(line: Column | str) -> Column:

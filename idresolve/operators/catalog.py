@@ -7,7 +7,7 @@ repeated authorship or file rows never fan out a later join.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,12 +57,15 @@ def webext_addon_ids(cat: Catalog) -> DataFrame:
     return cat.addons.select("id").join(addon_ids, "id", "left_semi")
 
 
-def addon_keys(addons: DataFrame, kinds: Iterable[str] = ("id", "guid", "slug")) -> DataFrame:
-    """``(kind, key, id)``: every value an add-on can be looked up by, as text.
+def addon_keys(
+    addons: DataFrame, kinds: Iterable[str] = ("id", "guid", "slug"), carry: Sequence[str] = ()
+) -> DataFrame:
+    """``(kind, key, id, *carry)``: every value an add-on can be looked up by, as text.
 
     The id is rendered in canonical decimal so that it meets the canonical form of
     a numeric line. A single kind is a plain projection; several are unpivoted in
-    one pass over the table.
+    one pass over the table. ``carry`` keeps more add-on columns on each row, so
+    a lookup needs no second scan of the table.
     """
     kinds = list(kinds)
     exprs = {
@@ -72,10 +75,10 @@ def addon_keys(addons: DataFrame, kinds: Iterable[str] = ("id", "guid", "slug"))
     }
     if len(kinds) == 1:
         (k,) = kinds
-        out = addons.select(F.lit(k).alias("kind"), exprs[k].alias("key"), "id")
+        out = addons.select(F.lit(k).alias("kind"), exprs[k].alias("key"), "id", *carry)
     else:
         entries = F.array(
             *[F.struct(F.lit(k).alias("kind"), exprs[k].alias("key")) for k in kinds]
         )
-        out = addons.select("id", F.inline(entries)).select("kind", "key", "id")
+        out = addons.select("id", *carry, F.inline(entries)).select("kind", "key", "id", *carry)
     return out.where(F.col("key").isNotNull())

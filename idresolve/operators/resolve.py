@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idresolve.functions.expressions import is_live
-from idresolve.operators.catalog import addon_keys, webext_addon_ids
+from idresolve.operators.catalog import addon_keys, primary_author, webext_addon_ids
 from idresolve.sources.tables import Catalog
 
 ADDON_KINDS = ("id", "guid", "slug")
@@ -41,7 +41,12 @@ def named_addons(
     kinds: Sequence[str] | None = None,
     live_only: bool = False,
 ) -> DataFrame:
-    """``group + (id)``: add-ons whose id, guid or slug a key names, one row per group and add-on."""
+    """``group + (id)``: add-ons whose id, guid or slug a key names, one row per group and add-on.
+
+    Keys are made distinct per group first. Each group reads its lines as one
+    kind, and an add-on has one value of each kind, so distinct keys of a group
+    name distinct add-ons and no second deduplication is needed.
+    """
     kinds = [k for k in _kinds_present(kinds) if k in ADDON_KINDS]
     if not kinds:
         return keys.select(*group, F.lit(None).cast("bigint").alias("id")).where(F.lit(False))
@@ -49,7 +54,7 @@ def named_addons(
         addons = addons.where(is_live("guid"))
     index = addon_keys(addons, kinds)
     wanted = keys.where(F.col("kind").isin(*kinds) & F.col("key").isNotNull())
-    return wanted.select(*group, "kind", "key").distinct().join(index, ["kind", "key"]).select(*group, "id").distinct()
+    return wanted.select(*group, "kind", "key").distinct().join(index, ["kind", "key"]).select(*group, "id")
 
 
 def _named_users(keys: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -62,23 +67,10 @@ def _named_users(keys: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _with_primary(named: DataFrame, cat: Catalog, group: Sequence[str]) -> DataFrame:
-    """Attach id, guid, slug of live add-ons and their smallest position-0 author.
-
-    The authorship table is first narrowed to the named add-ons, so only their
-    rows are aggregated.
-    """
-    live = cat.addons.where(is_live("guid")).select("id", "guid", "slug")
-    matched = named.join(live, "id")
-    ids = matched.select(F.col("id").alias("addon_id")).distinct()
-    primary = (
-        cat.addons_users.where(F.col("position") == 0)
-        .select("addon_id", "user_id")
-        .join(ids, "addon_id", "left_semi")
-        .groupBy("addon_id")
-        .agg(F.min("user_id").alias("user_id"))
-        .withColumnRenamed("addon_id", "id")
+    """Attach the smallest position-0 author to named ``(id, guid, slug)`` rows."""
+    return named.join(primary_author(cat.addons_users).withColumnRenamed("addon_id", "id"), "id", "left").select(
+        *group, *RESULT_COLUMNS
     )
-    return matched.join(primary, "id", "left").select(*group, *RESULT_COLUMNS)
 
 
 def convert(
@@ -96,7 +88,9 @@ def convert(
     kinds = _kinds_present(kinds)
     parts = []
     if any(k in ADDON_KINDS for k in kinds):
-        named = named_addons(keys, cat.addons, group, kinds, live_only=True)
+        index = addon_keys(cat.addons.where(is_live("guid")), [k for k in kinds if k in ADDON_KINDS], ["guid", "slug"])
+        wanted = keys.where(F.col("kind").isin(*ADDON_KINDS) & F.col("key").isNotNull())
+        named = wanted.select(*group, "kind", "key").distinct().join(index, ["kind", "key"])
         parts.append(_with_primary(named, cat, group))
     if "user_id" in kinds:
         users = _named_users(keys, group)

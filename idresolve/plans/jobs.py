@@ -39,7 +39,14 @@ def _only_user_id():
 
 
 class ListInputs:
-    """The tables a list-driven job reads, with the per-list settings resolved once."""
+    """The tables a list-driven job reads, with every list's settings resolved once.
+
+    ``settings`` assigns each valid list the job that handles it, and
+    ``keyed_lines`` reads every line of every lookup list once, as its list's
+    kind. The jobs below take their share of these by the ``job`` column, so a
+    plan that combines jobs (the report, the export) scans the lines once and
+    Spark reuses the shared shuffles.
+    """
 
     def __init__(self, cat: Catalog, lists: DataFrame, lines: DataFrame, kinds: DataFrame | None = None):
         """``kinds`` (``list_id, kind_used``) fixes each list's kind instead of detecting
@@ -66,27 +73,46 @@ class ListInputs:
             .alias("kind_used"),
         )
 
-    def convert_lists(self) -> DataFrame:
-        return self.lists.where(
-            (F.col("command") == "convert") & ~F.col("expand") & F.col("reason").isNull() & (F.col("columns") != _only_user_id())
+    def settings(self) -> DataFrame:
+        """``(list_id, job, columns, webext)`` for every valid list.
+
+        ``job`` is ``convert``, ``authors`` (convert lists asking only for
+        ``user_id``), ``expand`` (convert lists with expansion) or ``partition``.
+        """
+        only_user = F.col("columns") == _only_user_id()
+        job = (
+            F.when(F.col("command") == "partition", F.lit("partition"))
+            .when(F.col("expand"), F.lit("expand"))
+            .when(only_user, F.lit("authors"))
+            .otherwise(F.lit("convert"))
         )
+        return self.lists.where(F.col("reason").isNull()).select("list_id", job.alias("job"), "columns", "webext")
+
+    def _job_lists(self, job: str) -> DataFrame:
+        return self.settings().where(F.col("job") == job)
+
+    def convert_lists(self) -> DataFrame:
+        return self._job_lists("convert")
 
     def author_lists(self) -> DataFrame:
-        return self.lists.where(
-            (F.col("command") == "convert") & ~F.col("expand") & F.col("reason").isNull() & (F.col("columns") == _only_user_id())
-        )
+        return self._job_lists("authors")
 
     def expand_lists(self) -> DataFrame:
-        return self.lists.where((F.col("command") == "convert") & F.col("expand") & F.col("reason").isNull())
+        return self._job_lists("expand")
 
     def partition_lists(self) -> DataFrame:
-        return self.lists.where((F.col("command") == "partition") & F.col("reason").isNull())
+        return self._job_lists("partition")
 
-    def keyed_lines(self, lists: DataFrame) -> DataFrame:
-        """``(list_id, kind, line, key)`` for the lines of ``lists``, read as each list's kind."""
+    def all_keyed_lines(self) -> DataFrame:
+        """``(list_id, job, kind, line, key)`` for the lines of every valid lookup list."""
+        lookups = self.settings().where(F.col("job") != "partition").select("list_id", "job")
         kinds = self.kind_used().withColumnRenamed("kind_used", "kind")
-        lines = self.lines.join(lists.select("list_id"), "list_id", "left_semi").join(kinds, "list_id")
-        return line_keys(lines, None, GROUP)
+        lines = self.lines.join(lookups, "list_id").join(kinds, "list_id")
+        return line_keys(lines, None, [*GROUP, "job"])
+
+    def keyed_lines(self, job: str) -> DataFrame:
+        """``(list_id, kind, line, key)`` for the lines of the lists ``job`` handles."""
+        return self.all_keyed_lines().where(F.col("job") == job).drop("job")
 
     def quarantine(self) -> DataFrame:
         """``(list_id, command, reason)`` for lists refused before any lookup."""
@@ -106,19 +132,17 @@ def webext_filter(rows: DataFrame, lists: DataFrame, cat: Catalog) -> DataFrame:
 
 
 def convert_rows(inp: ListInputs) -> DataFrame:
-    lists = inp.convert_lists()
-    rows = resolve.convert(inp.keyed_lines(lists), inp.cat, GROUP)
-    return webext_filter(rows, lists, inp.cat).select("list_id", *resolve.RESULT_COLUMNS)
+    rows = resolve.convert(inp.keyed_lines("convert"), inp.cat, GROUP)
+    return webext_filter(rows, inp.convert_lists(), inp.cat).select("list_id", *resolve.RESULT_COLUMNS)
 
 
 def author_rows(inp: ListInputs) -> DataFrame:
-    return resolve.authors(inp.keyed_lines(inp.author_lists()), inp.cat, GROUP).select("list_id", "user_id")
+    return resolve.authors(inp.keyed_lines("authors"), inp.cat, GROUP).select("list_id", "user_id")
 
 
 def expand_rows(inp: ListInputs) -> DataFrame:
-    lists = inp.expand_lists()
-    rows = resolve.expand(inp.keyed_lines(lists), inp.cat, GROUP)
-    return webext_filter(rows, lists, inp.cat).select("list_id", *resolve.RESULT_COLUMNS)
+    rows = resolve.expand(inp.keyed_lines("expand"), inp.cat, GROUP)
+    return webext_filter(rows, inp.expand_lists(), inp.cat).select("list_id", *resolve.RESULT_COLUMNS)
 
 
 def partition_rows(inp: ListInputs) -> DataFrame:
@@ -131,7 +155,7 @@ def partition_rows(inp: ListInputs) -> DataFrame:
 def unmatched_lines(inp: ListInputs, rows: DataFrame | None = None) -> DataFrame:
     """``(list_id, line)``: distinct non-empty values of convert lists that give no row."""
     rows = convert_rows(inp) if rows is None else rows
-    keyed = inp.keyed_lines(inp.convert_lists())
+    keyed = inp.keyed_lines("convert")
     live = inp.cat.addons.where(is_live("guid"))
     by_key = keyed.join(addon_keys(live, ["id", "guid", "slug"]), ["kind", "key"])
     primaries = inp.cat.addons_users.where(F.col("position") == 0).select(

@@ -10,9 +10,9 @@ on which non-empty values occur, so the lines are reduced to distinct values
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from idresolve.operators import audit, classify, resolve
+from idresolve.operators.catalog import live_addons
 from idresolve.operators.lines import distinct_values, line_keys, nonblank_lines
 from idresolve.sources.tables import load_catalog, load_lines
 
@@ -167,9 +167,7 @@ def resolve_mixed_lines(spark: SparkSession, folder: str) -> DataFrame:
     cat = load_catalog(spark, folder)
     lines = nonblank_lines(load_lines(spark, folder)).select("list_id", "line_no", "line")
     named = audit.name_by_own_kind(lines, cat.addons).select("list_id", "line_no", "kind", "id")
-    ids = named.select("id").distinct()
-    live = resolve.convert(ids.select(F.lit("id").alias("kind"), F.col("id").cast("string").alias("key")), cat, kinds=["id"])
-    return named.join(live, "id").select("list_id", "line_no", "kind", "id", "guid", "slug", "user_id")
+    return named.join(live_addons(cat), "id").select("list_id", "line_no", "kind", "id", "guid", "slug", "user_id")
 
 
 def case_insensitive_near_misses(spark: SparkSession, folder: str) -> DataFrame:
