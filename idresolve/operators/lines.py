@@ -17,18 +17,24 @@ from idresolve.functions.expressions import is_nonblank, line_kind, lookup_key
 LINE_KEY = ["list_id", "line_no"]
 
 
-def unique_lines(id_lines: DataFrame) -> DataFrame:
-    """One row per ``(list_id, line_no)``, blank lines included."""
-    return id_lines.dropDuplicates(LINE_KEY)
+def unique_lines(id_lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``(list_id, line_no)``, blank lines included, with ``columns`` (default: all).
+
+    Repeated deliveries are exact copies, so a plain ``distinct`` over the key
+    and any other columns removes them; it aggregates on keys alone, with no
+    per-group buffer, which keeps it a hash aggregation with map-side combine.
+    """
+    cols = list(id_lines.columns) if columns is None else [*LINE_KEY, *[c for c in columns if c not in LINE_KEY]]
+    return id_lines.select(*cols).distinct()
 
 
-def nonblank_lines(id_lines: DataFrame) -> DataFrame:
+def nonblank_lines(id_lines: DataFrame, columns: Sequence[str] = ("line",)) -> DataFrame:
     """One row per ``(list_id, line_no)`` whose line is not the empty string.
 
     Whitespace-only lines and ``0`` are kept. The filter runs before the
     deduplication so that it reaches the Parquet scan.
     """
-    return unique_lines(id_lines.where(is_nonblank("line")))
+    return unique_lines(id_lines.where(is_nonblank("line")), columns)
 
 
 def distinct_values(id_lines: DataFrame) -> DataFrame:

@@ -73,42 +73,78 @@ def _with_primary(named: DataFrame, cat: Catalog, group: Sequence[str]) -> DataF
     )
 
 
-def convert(
+def convert_matches(
     keys: DataFrame,
     cat: Catalog,
     group: Sequence[str] = (),
     kinds: Sequence[str] | None = None,
     webext_only: bool = False,
 ) -> DataFrame:
-    """``group + (id, guid, slug, user_id)``: one row per group and live add-on a key names.
+    """``group + (kind, key, id, guid, slug, user_id)``: each distinct key with a live add-on it names.
 
-    ``kinds`` lists the kinds the keys can hold, so that a plan for one kind
-    never touches the tables the others need.
+    For kind ``user_id`` the add-on is one whose position-0 author the key
+    names, and ``user_id`` is that author. Keeping the key lets a caller both
+    build the result rows and tell which inputs found nothing, from one join.
     """
     kinds = _kinds_present(kinds)
+    wanted = keys.where(F.col("key").isNotNull()).select(*group, "kind", "key").distinct()
     parts = []
-    if any(k in ADDON_KINDS for k in kinds):
-        index = addon_keys(cat.addons.where(is_live("guid")), [k for k in kinds if k in ADDON_KINDS], ["guid", "slug"])
-        wanted = keys.where(F.col("kind").isin(*ADDON_KINDS) & F.col("key").isNotNull())
-        named = wanted.select(*group, "kind", "key").distinct().join(index, ["kind", "key"])
-        parts.append(_with_primary(named, cat, group))
+    addon_kinds = [k for k in kinds if k in ADDON_KINDS]
+    if addon_kinds:
+        index = addon_keys(cat.addons.where(is_live("guid")), addon_kinds, ["guid", "slug"])
+        named = wanted.where(F.col("kind").isin(*addon_kinds)).join(index, ["kind", "key"])
+        primary = primary_author(cat.addons_users).withColumnRenamed("addon_id", "id")
+        parts.append(named.join(primary, "id", "left").select(*group, "kind", "key", *RESULT_COLUMNS))
     if "user_id" in kinds:
-        users = _named_users(keys, group)
-        by_user = (
-            cat.addons_users.where(F.col("position") == 0)
-            .select(F.col("addon_id").alias("id"), "user_id")
-            .join(users, "user_id")
-            .groupBy(*group, "id")
-            .agg(F.min("user_id").alias("user_id"))
+        firsts = cat.addons_users.where(F.col("position") == 0).select(
+            F.col("user_id").cast("string").alias("key"), F.col("addon_id").alias("id"), "user_id"
         )
         live = cat.addons.where(is_live("guid")).select("id", "guid", "slug")
-        parts.append(by_user.join(live, "id").select(*group, *RESULT_COLUMNS))
+        by_user = wanted.where(F.col("kind") == "user_id").join(firsts, "key").join(live, "id")
+        parts.append(by_user.select(*group, "kind", "key", *RESULT_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     if webext_only:
         out = out.join(webext_addon_ids(cat), "id", "left_semi")
-    return out.select(*group, *RESULT_COLUMNS)
+    return out
+
+
+def rows_from_matches(matches: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """``group + (id, guid, slug, user_id)``: one row per group and add-on.
+
+    Distinct keys of one kind name distinct add-ons, so only keys read as user
+    ids (several named authors of one add-on) need folding, to the smallest.
+    """
+    by_addon = matches.where(F.col("kind") != "user_id").select(*group, *RESULT_COLUMNS)
+    by_user = (
+        matches.where(F.col("kind") == "user_id")
+        .groupBy(*group, "id", "guid", "slug")
+        .agg(F.min("user_id").alias("user_id"))
+        .select(*group, *RESULT_COLUMNS)
+    )
+    return by_addon.unionByName(by_user)
+
+
+def convert(
+    keys: DataFrame,
+    cat: Catalog,
+    group: Sequence[str] = (),
+    kinds: Sequence[str] | None = None,
+    webext_only: bool = False,
+) -> DataFrame:
+    """``group + (id, guid, slug, user_id)``: one row per group and live add-on a key names.
+
+    ``kinds`` lists the kinds the keys can hold, so that a plan for one kind
+    never touches the tables the others need.
+    """
+    kinds = _kinds_present(kinds)
+    matches = convert_matches(keys, cat, group, kinds, webext_only)
+    if kinds == ["user_id"]:
+        return rows_from_matches(matches.where(F.col("kind") == "user_id"), group).select(*group, *RESULT_COLUMNS)
+    if "user_id" not in kinds:
+        return matches.select(*group, *RESULT_COLUMNS)
+    return rows_from_matches(matches, group)
 
 
 def authors(

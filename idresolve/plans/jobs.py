@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 
 from idresolve.functions.patterns import DEFAULT_KIND
 from idresolve.operators import audit, classify, export, resolve
-from idresolve.operators.catalog import addon_keys, webext_addon_ids
+from idresolve.operators.catalog import webext_addon_ids
 from idresolve.operators.lines import line_keys, nonblank_lines
-from idresolve.functions.expressions import is_live
 from idresolve.sources.tables import Catalog, load_catalog, load_lines, load_lists
 
 GROUP = ["list_id"]
@@ -131,9 +130,15 @@ def webext_filter(rows: DataFrame, lists: DataFrame, cat: Catalog) -> DataFrame:
     )
 
 
-def convert_rows(inp: ListInputs) -> DataFrame:
-    rows = resolve.convert(inp.keyed_lines("convert"), inp.cat, GROUP)
-    return webext_filter(rows, inp.convert_lists(), inp.cat).select("list_id", *resolve.RESULT_COLUMNS)
+def convert_matches(inp: ListInputs) -> DataFrame:
+    """Key-level matches of convert lists that survive the live and per-list WebExtension tests."""
+    matches = resolve.convert_matches(inp.keyed_lines("convert"), inp.cat, GROUP)
+    return webext_filter(matches, inp.convert_lists(), inp.cat)
+
+
+def convert_rows(inp: ListInputs, matches: DataFrame | None = None) -> DataFrame:
+    matches = convert_matches(inp) if matches is None else matches
+    return resolve.rows_from_matches(matches, GROUP).select("list_id", *resolve.RESULT_COLUMNS)
 
 
 def author_rows(inp: ListInputs) -> DataFrame:
@@ -152,18 +157,16 @@ def partition_rows(inp: ListInputs) -> DataFrame:
     return parts.where(keep).select("list_id", "line_no", F.col("line").alias("value"), "kind")
 
 
-def unmatched_lines(inp: ListInputs, rows: DataFrame | None = None) -> DataFrame:
-    """``(list_id, line)``: distinct non-empty values of convert lists that give no row."""
-    rows = convert_rows(inp) if rows is None else rows
-    keyed = inp.keyed_lines("convert")
-    live = inp.cat.addons.where(is_live("guid"))
-    by_key = keyed.join(addon_keys(live, ["id", "guid", "slug"]), ["kind", "key"])
-    primaries = inp.cat.addons_users.where(F.col("position") == 0).select(
-        F.lit("user_id").alias("kind"), F.col("user_id").cast("string").alias("key"), F.col("addon_id").alias("id")
-    )
-    by_user = keyed.join(primaries, ["kind", "key"])
-    hits = by_key.unionByName(by_user).join(rows.select("list_id", "id"), ["list_id", "id"], "left_semi")
-    return keyed.select("list_id", "line").distinct().join(hits.select("list_id", "line"), ["list_id", "line"], "left_anti")
+def unmatched_lines(inp: ListInputs, matches: DataFrame | None = None) -> DataFrame:
+    """``(list_id, line)``: distinct non-empty values of convert lists that give no row.
+
+    A value gives a row exactly when its key has a surviving match, so this is
+    an anti-join of the lines' keys against the matched keys.
+    """
+    matches = convert_matches(inp) if matches is None else matches
+    found = matches.select("list_id", "kind", "key").distinct()
+    keyed = inp.keyed_lines("convert").select("list_id", "line", "kind", "key").distinct()
+    return keyed.join(found, ["list_id", "kind", "key"], "left_anti").select("list_id", "line").distinct()
 
 
 def convert_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,14 +195,15 @@ def _count(df: DataFrame, name: str) -> DataFrame:
 
 def list_report(inp: ListInputs) -> DataFrame:
     """One status row per list: validity, kind used, input lines, result rows, shortfall, misses."""
-    conv = convert_rows(inp)
+    matches = convert_matches(inp)
+    conv = convert_rows(inp, matches)
     results = (
         _count(conv, "_conv")
         .join(_count(author_rows(inp), "_auth"), "list_id", "full")
         .join(_count(expand_rows(inp), "_exp"), "list_id", "full")
         .join(_count(partition_rows(inp), "_part"), "list_id", "full")
     )
-    misses = unmatched_lines(inp, conv).groupBy("list_id").agg(F.count(F.lit(1)).alias("_miss"))
+    misses = unmatched_lines(inp, matches).groupBy("list_id").agg(F.count(F.lit(1)).alias("_miss"))
     nonblank = _count(inp.lines, "nonblank")
     lists = inp.lists.select("list_id", "command", "expand", "columns", "reason")
     conv_lists = inp.convert_lists().select("list_id", F.lit(True).alias("_is_conv"))

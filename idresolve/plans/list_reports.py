@@ -54,7 +54,7 @@ def kind_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def kind_counts_per_list(spark: SparkSession, folder: str) -> DataFrame:
     """Per list present in the lines: ids, guids and potential slugs, zeros included."""
-    return classify.kind_counts(unique_lines(load_lines(spark, folder)), ["list_id"])
+    return classify.kind_counts(unique_lines(load_lines(spark, folder), ["line"]), ["list_id"])
 
 
 def detect_kind(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +64,7 @@ def detect_kind(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_kind_per_list(spark: SparkSession, folder: str) -> DataFrame:
     """Per list present in the lines: the kind it most likely uses."""
-    return classify.detect_kind(unique_lines(load_lines(spark, folder)), ["list_id"])
+    return classify.detect_kind(unique_lines(load_lines(spark, folder), ["line"]), ["list_id"])
 
 
 def invalid_numeric_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,22 +81,27 @@ def validate_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_lines_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per list: lines, how many arrived over an hour after submission, and the largest delay."""
-    lines = unique_lines(load_lines(spark, folder)).select("list_id", "loaded_at")
+    lines = unique_lines(load_lines(spark, folder), ["loaded_at"])
     return audit.late_lines(load_lists(spark, folder), lines)
 
 
 def lookups_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Per UTC day of arrival: lines, non-empty lines and lines naming a live add-on by their own kind."""
-    lines = unique_lines(load_lines(spark, folder)).select("list_id", "line_no", "line", "loaded_at")
+    """Per UTC day of arrival: lines, non-empty lines and lines naming a live add-on by their own kind.
+
+    Lines are first counted per day and distinct value, so a value sent
+    thousands of times meets the catalog once per day.
+    """
+    lines = unique_lines(load_lines(spark, folder), ["line", "loaded_at"])
+    per_value = lines.groupBy(utc_day("loaded_at").alias("day"), "line").agg(F.count(F.lit(1)).alias("_n"))
     cat = load_catalog(spark, folder)
     index = audit.live_key_index(cat.addons).select("kind", "key").distinct().withColumn("_hit", F.lit(True))
-    keyed = lines.withColumn("kind", line_kind("line")).withColumn("key", lookup_key(F.col("kind"), "line"))
+    keyed = per_value.withColumn("kind", line_kind("line")).withColumn("key", lookup_key(F.col("kind"), "line"))
     hit = keyed.join(index, ["kind", "key"], "left")
     nonblank = is_nonblank("line")
-    return hit.groupBy(utc_day("loaded_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(nonblank).alias("nonblank"),
-        F.count_if(nonblank & F.coalesce(F.col("_hit"), F.lit(False))).alias("matched"),
+    return hit.groupBy("day").agg(
+        F.sum("_n").alias("lines"),
+        F.sum(F.when(nonblank, F.col("_n")).otherwise(0)).alias("nonblank"),
+        F.sum(F.when(nonblank & F.col("_hit").isNotNull(), F.col("_n")).otherwise(0)).alias("matched"),
     )
 
 
@@ -155,7 +160,7 @@ def approx_top_requested(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of non-empty lines per list, and the exact maximum."""
-    return approx.list_size_quantiles(unique_lines(load_lines(spark, folder)))
+    return approx.list_size_quantiles(unique_lines(load_lines(spark, folder), ["line"]))
 
 
 def learned_kind_classifier(spark: SparkSession, folder: str) -> DataFrame:
