@@ -168,9 +168,12 @@ def learned_kind_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
     Lines of lists declaring id, guid or slug that name an add-on of that kind
     are the labelled set; a hash of the list line holds a fifth of them out.
+    With no labelled line there is nothing to learn and no row.
     """
     cat = load_catalog(spark, folder)
     labelled = learn.labelled_lines(load_lists(spark, folder), _lines(spark, folder), cat)
     train_rows, held_out = learn.split(labelled)
+    if train_rows.isEmpty():
+        return spark.createDataFrame([], "kind string, n_test bigint, learned_correct bigint, rules_correct bigint")
     model = learn.train(train_rows)
     return learn.evaluate(model, held_out)

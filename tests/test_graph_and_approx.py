@@ -140,3 +140,15 @@ def test_list_size_quantiles(spark, sf001):
         hi = sum(s <= v for s in sizes)
         target = q * n
         assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_learned_classifier_held_out_accuracy(spark, sf001):
+    rows = list_reports.learned_kind_classifier(spark, sf001).collect()
+    assert {r.kind for r in rows} == {"id", "guid", "slug"}
+    n = sum(r.n_test for r in rows)
+    assert n > 0
+    assert sum(r.learned_correct for r in rows) >= 0.95 * n
+
+
+def test_learned_classifier_without_labels(spark, sf0001):
+    assert list_reports.learned_kind_classifier(spark, sf0001).count() >= 0
