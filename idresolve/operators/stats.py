@@ -64,49 +64,44 @@ def live_links(cat: Catalog) -> DataFrame:
     return cat.addons_users.select("user_id", "addon_id").join(live, "addon_id", "left_semi").distinct()
 
 
-def seed_author_sets(seeds: DataFrame, cat: Catalog) -> DataFrame:
-    """``(id, authors)``: each seed with its sorted distinct authors (absent if it has none)."""
+def seed_authors(seeds: DataFrame, cat: Catalog) -> DataFrame:
+    """``(id, user_id)``: each seed with each of its distinct authors (none if it has no author)."""
     links = existing_links(cat).select(F.col("addon_id").alias("id"), "user_id").distinct()
-    return (
-        links.join(seeds.select("id").distinct(), "id", "left_semi")
-        .groupBy("id")
-        .agg(F.array_sort(F.collect_list("user_id")).alias("authors"))
-    )
+    return links.join(seeds.select("id").distinct(), "id", "left_semi")
 
 
 def expansion_size(seeds: DataFrame, cat: Catalog) -> DataFrame:
     """``(id, reach)``: live add-ons an author expansion from each seed alone returns.
 
-    Seeds with the same author set share one computation; a set of one author
-    reads that author's live add-on count directly. Only sets of several authors
-    are unioned, as a distinct on (set, add-on) then a count per set.
+    Exact, without expanding a seed through its most prolific author: each
+    seed's anchor is its author with the most live add-ons, whose count is
+    added as a number. Only the other authors' add-ons are expanded, and those
+    the anchor also authors are removed by a join on (anchor, add-on) before a
+    distinct count. A seed with one author costs no expansion at all, and no
+    seed's author list is ever gathered into one row.
     """
-    sets = seed_author_sets(seeds, cat)
     links = live_links(cat)
-    per_user = links.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    distinct_sets = sets.select("authors").distinct()
-    single = (
-        distinct_sets.where(F.size("authors") == 1)
-        .withColumn("user_id", F.element_at("authors", 1))
-        .join(per_user, "user_id", "left")
-        .select("authors", F.coalesce("_n", F.lit(0)).alias("reach"))
+    degree = links.groupBy("user_id").agg(F.count(F.lit(1)).alias("_deg"))
+    authored = seed_authors(seeds, cat).join(degree, "user_id", "left").fillna(0, ["_deg"])
+    anchors = authored.groupBy("id").agg(F.max(F.struct("_deg", "user_id")).alias("_a")).select(
+        "id", F.col("_a._deg").alias("_anchor_deg"), F.col("_a.user_id").alias("_anchor")
     )
-    multi = distinct_sets.where(F.size("authors") > 1)
-    union_size = (
-        multi.select("authors", F.explode("authors").alias("user_id"))
-        .join(links, "user_id")
-        .select("authors", "addon_id")
+    others = authored.join(anchors, "id").where(F.col("user_id") != F.col("_anchor")).select("id", "user_id", "_anchor")
+    reached = others.join(links, "user_id").select("id", "addon_id", "_anchor")
+    anchor_links = links.select(F.col("user_id").alias("_anchor"), "addon_id")
+    extra = (
+        reached.join(anchor_links, ["_anchor", "addon_id"], "left_anti")
+        .select("id", "addon_id")
         .distinct()
-        .groupBy("authors")
-        .agg(F.count(F.lit(1)).alias("reach"))
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("_extra"))
     )
-    sizes = single.unionByName(union_size)
     return (
         seeds.select("id")
         .distinct()
-        .join(sets, "id", "left")
-        .join(sizes, "authors", "left")
-        .select("id", F.coalesce("reach", F.lit(0)).cast("bigint").alias("reach"))
+        .join(anchors, "id", "left")
+        .join(extra, "id", "left")
+        .select("id", (F.coalesce("_anchor_deg", F.lit(0)) + F.coalesce("_extra", F.lit(0))).cast("bigint").alias("reach"))
     )
 
 
@@ -117,7 +112,7 @@ def approx_expansion_size(seeds: DataFrame, cat: Catalog, lg_k: int = 14) -> Dat
     is the estimate of the union of its authors' sketches. Sketches have a fixed
     size bound (``2**lg_k`` registers), so no seed ever expands to add-on rows.
     """
-    sets = seed_author_sets(seeds, cat).select("id", F.explode("authors").alias("user_id"))
+    sets = seed_authors(seeds, cat)
     sketches = live_links(cat).groupBy("user_id").agg(F.hll_sketch_agg("addon_id", lg_k).alias("_sk"))
     merged = sets.join(sketches, "user_id").groupBy("id").agg(F.hll_union_agg("_sk").alias("_sk"))
     return (

@@ -84,3 +84,30 @@ def test_lookup_job_writes_every_step(spark, sf0001):
     assert kinds <= {"kind=id", "kind=guid", "kind=slug"} and kinds
     report = jobs.run_list_report_job(spark, sf0001, out)
     assert spark.read.parquet(report).count() == spark.read.parquet(os.path.join(sf0001, "id_lists.parquet")).count()
+
+
+def test_export_by_kind_writes_one_folder_per_kind(spark, sf0001):
+    from idresolve.plans import list_reports
+
+    out = os.path.join(tempfile.mkdtemp(prefix="by-kind-"), "kinds")
+    lines = list_reports.export_by_kind(spark, sf0001)
+    list_reports.write_by_kind(lines, out)
+    folders = sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "kind=*")))
+    present = sorted(f"kind={r.kind}" for r in lines.select("kind").distinct().collect())
+    assert folders == present
+    back = spark.read.text(out)
+    assert back.count() == lines.count()
+
+
+def test_export_lines_written_header_first(spark, sf0001):
+    from idresolve.plans import list_reports
+
+    out = os.path.join(tempfile.mkdtemp(prefix="export-lines-"), "text")
+    lines = list_reports.export_lines(spark, sf0001)
+    export.write_text(lines, out)
+    text = []
+    for path in sorted(glob.glob(os.path.join(out, "part-*"))):
+        with open(path) as f:
+            text.extend(f.read().split("\n")[:-1])
+    assert text[0] == "id,guid,slug,user_id"
+    assert len(text) == lines.count()
