@@ -63,8 +63,9 @@ class ListInputs:
         """``(list_id, kind_used)`` for valid convert lists: the declared kind, or the detected one for auto."""
         if self._kinds is not None:
             return self._kinds
-        detected = classify.detect_kind(self.lines, GROUP).withColumnRenamed("kind", "_detected")
         valid = self.lists.where((F.col("command") == "convert") & F.col("reason").isNull())
+        auto_lines = self.lines.join(valid.where(F.col("kind") == "auto").select("list_id"), "list_id", "left_semi")
+        detected = classify.detect_kind(auto_lines, GROUP).withColumnRenamed("kind", "_detected")
         return valid.join(detected, "list_id", "left").select(
             "list_id",
             F.when(F.col("kind") == "auto", F.coalesce("_detected", F.lit(DEFAULT_KIND)))
