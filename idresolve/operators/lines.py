@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idresolve.functions.expressions import is_nonblank, line_kind, lookup_key
+from idresolve.functions.expressions import is_nonblank, lookup_key
 
 LINE_KEY = ["list_id", "line_no"]
 
@@ -46,11 +46,6 @@ def distinct_values(id_lines: DataFrame) -> DataFrame:
     return id_lines.where(is_nonblank("line")).select("line").distinct()
 
 
-def with_kind(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Add ``kind``: ``id``, ``guid`` or ``slug`` from the line's own shape."""
-    return lines.withColumn("kind", line_kind(column))
-
-
 def line_keys(lines: DataFrame, kind: str | None, group: Sequence[str] = ()) -> DataFrame:
     """``group + (kind, line, key)``: the catalog key each line stands for.
 

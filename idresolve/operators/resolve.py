@@ -66,13 +66,6 @@ def _named_users(keys: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_primary(named: DataFrame, cat: Catalog, group: Sequence[str]) -> DataFrame:
-    """Attach the smallest position-0 author to named ``(id, guid, slug)`` rows."""
-    return named.join(primary_author(cat.addons_users).withColumnRenamed("addon_id", "id"), "id", "left").select(
-        *group, *RESULT_COLUMNS
-    )
-
-
 def convert_matches(
     keys: DataFrame,
     cat: Catalog,
