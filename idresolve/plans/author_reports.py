@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idresolve.functions.expressions import is_live
-from idresolve.operators import graph, resolve, stats
+from idresolve.operators import catalog, graph, resolve, stats
 from idresolve.operators.lines import distinct_values, line_keys
 from idresolve.sources.tables import Catalog, load_catalog, load_lines
 
@@ -21,10 +21,6 @@ def _guid_seeds(spark: SparkSession, folder: str, cat: Catalog) -> DataFrame:
     return resolve.named_addons(keys, cat.addons, kinds=["guid"])
 
 
-def _graph_links(cat: Catalog) -> DataFrame:
-    return stats.existing_links(cat).select("addon_id", "user_id").distinct()
-
-
 def _live_hops(hops: DataFrame, cat: Catalog) -> DataFrame:
     live = cat.addons.where(is_live("guid")).select("id")
     return hops.join(live, "id", "left_semi").select("id", F.col("hops").cast("int").alias("hops"))
@@ -33,21 +29,21 @@ def _live_hops(hops: DataFrame, cat: Catalog) -> DataFrame:
 def author_closure(spark: SparkSession, folder: str) -> DataFrame:
     """Live add-ons connected to the guid-named add-ons through chains of shared authors, with distance."""
     cat = load_catalog(spark, folder)
-    hops = graph.hops_from(_guid_seeds(spark, folder, cat), _graph_links(cat))
+    hops = graph.hops_from(_guid_seeds(spark, folder, cat), catalog.links(cat))
     return _live_hops(hops, cat)
 
 
 def expand_two_hops(spark: SparkSession, folder: str) -> DataFrame:
     """Live add-ons at most two shared-author steps from the guid-named add-ons."""
     cat = load_catalog(spark, folder)
-    hops = graph.hops_from(_guid_seeds(spark, folder, cat), _graph_links(cat), max_hops=2)
+    hops = graph.hops_from(_guid_seeds(spark, folder, cat), catalog.links(cat), max_hops=2)
     return _live_hops(hops, cat)
 
 
 def author_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every authored add-on's cluster of add-ons joined by chains of shared authors."""
     cat = load_catalog(spark, folder)
-    comp = graph.components(_graph_links(cat))
+    comp = graph.components(catalog.links(cat))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select("id", "component", "size")
 
