@@ -55,35 +55,63 @@ def hops_from(seeds: DataFrame, links: DataFrame, max_hops: int | None = None) -
     return _union(levels)
 
 
-def components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Both directions of every edge, without self loops or repeats."""
+    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.where(F.col("u") != F.col("v")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the node's smallest neighbour (or itself)."""
+    low = edges.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("_m"))
+    return _undirected(edges.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("u"), F.col("_m").alias("v")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    smaller = edges.where(F.col("v") < F.col("u"))
+    low = smaller.groupBy("u").agg(F.min("v").alias("_m"))
+    moved = smaller.join(low, "u").select(F.col("v").alias("u"), F.col("_m").alias("v"))
+    centre = low.select("u", F.col("_m").alias("v"))
+    return _undirected(moved.unionByName(centre))
+
+
+def _same(a: DataFrame, b: DataFrame) -> bool:
+    """True when two edge sets hold the same edges (both are free of repeats)."""
+    marked_a = a.withColumn("_a", F.lit(True))
+    marked_b = b.withColumn("_b", F.lit(True))
+    diff = marked_a.join(marked_b, ["u", "v"], "full").where(F.col("_a").isNull() | F.col("_b").isNull())
+    return diff.isEmpty()
+
+
+def components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(id, component)``: each linked add-on's connected component, named by its smallest add-on id.
 
-    Min-label propagation over the bipartite graph with pointer jumping: each
-    round, users take the smallest label of their add-ons, add-ons the smallest
-    label of their users, and then each add-on also takes the label of its
-    label. Labels only decrease; the loop ends when a round changes none.
+    Add-ons and users become the nodes of one graph (an add-on ``a`` as
+    ``2a``, a user ``u`` as ``2u + 1``), and the alternating large-star /
+    small-star contraction of Kiveris et al. (2014) turns every component into
+    a star around its smallest node in a number of rounds logarithmic in the
+    number of nodes, without ever grouping a component into one task. Each
+    round's edges are checkpointed.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    links = links.select("addon_id", "user_id").distinct().checkpoint()
-    labels = links.select(F.col("addon_id").alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
+    spark = links.sparkSession
+    ensure_checkpoint_dir(spark)
+    limit = F.lit((1 << 62) - 1)
+    pairs = links.select("addon_id", "user_id").distinct()
+    (too_big,) = pairs.agg(F.max((F.abs("addon_id") > limit) | (F.abs("user_id") > limit)).alias("b")).first()
+    if too_big:
+        raise ValueError("ids must stay below 2**62 to be encoded as graph nodes")
+    edges = _undirected(
+        pairs.select((F.col("addon_id") * 2).alias("u"), (F.col("user_id") * 2 + 1).alias("v"))
+    ).checkpoint()
     for _ in range(max_rounds):
-        by_user = (
-            links.join(labels.withColumnRenamed("id", "addon_id"), "addon_id")
-            .groupBy("user_id")
-            .agg(F.min("label").alias("label"))
-        )
-        by_addon = (
-            links.join(by_user, "user_id")
-            .groupBy(F.col("addon_id").alias("id"))
-            .agg(F.min("label").alias("label"))
-        )
-        jumped = (
-            by_addon.alias("a")
-            .join(by_addon.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-            .select(F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") < F.col("_old"))
-        labels = jumped
-        if changed.isEmpty():
+        large = _large_star(edges).checkpoint()
+        small = _small_star(large).checkpoint()
+        done = _same(small, edges)
+        edges = small
+        if done:
             break
-    return labels.withColumnRenamed("label", "component")
+    centre = edges.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("label"))
+    addons = centre.where(F.pmod("u", F.lit(2)) == 0).select((F.col("u") / 2).cast("bigint").alias("id"), "label")
+    smallest = addons.groupBy("label").agg(F.min("id").alias("component"))
+    return addons.join(smallest, "label").select("id", "component")
