@@ -1,4 +1,4 @@
-"""What a lookup did not find, and lists the tool would refuse.
+"""What a lookup did not find, and lists whose settings no lookup accepts.
 
 The not-found report of a lookup is a subtraction of row counts; the misses
 themselves are an anti-join of the distinct input values against the live
@@ -112,7 +112,7 @@ def list_problems(lists: DataFrame) -> DataFrame:
 
 
 def validate_lists(lists: DataFrame) -> DataFrame:
-    """``(list_id, reason)`` for every list the tool would refuse."""
+    """``(list_id, reason)`` for every list whose settings no lookup accepts."""
     return list_problems(lists).where(F.col("reason").isNotNull()).select("list_id", "reason")
 
 

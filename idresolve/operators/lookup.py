@@ -1,7 +1,7 @@
 """One call per submitted list: the lookup its settings ask for, as a DataFrame.
 
 ``lookup`` takes a DataFrame of lines (column ``line``) and the list's
-settings, and picks the lookup the way the tool does: expansion if asked for,
+settings, and picks the lookup the settings ask for: expansion if asked for,
 the author listing if the only output column is ``user_id``, else a convert.
 Settings are checked before any plan is built; a bad kind or column list
 raises ``ValueError``.

@@ -12,7 +12,7 @@ A list is a row of ``id_lists``; its lines are the ``id_lines`` rows with its
 * ``list_report_job``: one status row per list;
 * ``export_job``: the text each list's results print as.
 
-Lists the tool would refuse go to a quarantine with the reason (see
+Lists with settings no lookup accepts go to a quarantine with the reason (see
 ``operators.audit.list_problems``). ``run_*`` functions perform the write
 steps of a job into a new output folder.
 """
@@ -264,7 +264,7 @@ def export_rows(inp: ListInputs) -> DataFrame:
 
 
 def export_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid convert list's results as the text lines the tool prints."""
+    """Every valid convert list's results as the text lines users read."""
     return export_rows(ListInputs.load(spark, folder))
 
 

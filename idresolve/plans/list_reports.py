@@ -75,7 +75,7 @@ def invalid_numeric_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """Lists the tool would refuse, with the reason."""
+    """Lists with settings no lookup accepts, with the reason."""
     return audit.validate_lists(load_lists(spark, folder))
 
 

@@ -1,4 +1,4 @@
--- Lists the tool would refuse, with the reason.
+-- Lists with settings no lookup accepts, with the reason.
 SELECT list_id, reason FROM (
   SELECT list_id,
     CASE
