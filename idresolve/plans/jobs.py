@@ -235,23 +235,30 @@ def list_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return list_report(ListInputs.load(spark, folder))
 
 
+def export_fields(inp: ListInputs) -> DataFrame:
+    """``(list_id, _fields)``: the fields each lookup list prints, in order.
+
+    A list's own columns, except that an expansion asking for several columns
+    without ``user_id`` gets the linking ``user_id`` appended once.
+    """
+    cols = F.col("columns")
+    appended = F.when(
+        (F.col("job") == "expand") & (F.size(cols) > 1) & ~F.array_contains(cols, "user_id"),
+        F.concat(cols, _only_user_id()),
+    ).otherwise(cols)
+    return inp.settings().where(F.col("job") != "partition").select("list_id", appended.alias("_fields"))
+
+
 def export_rows(inp: ListInputs) -> DataFrame:
     """``(list_id, is_header, text)``: each valid convert list's results as printed text."""
-    settings = inp.lists.select("list_id", "columns")
-    conv = convert_rows(inp).join(settings, "list_id").withColumn("_fields", F.col("columns"))
-    auth = author_rows(inp).select(
-        "list_id",
-        F.lit(None).cast("bigint").alias("id"),
-        F.lit(None).cast("string").alias("guid"),
-        F.lit(None).cast("string").alias("slug"),
-        "user_id",
-    ).join(settings, "list_id").withColumn("_fields", F.col("columns"))
-    appended = F.when(
-        (F.size("columns") > 1) & ~F.array_contains("columns", "user_id"),
-        F.concat(F.col("columns"), _only_user_id()),
-    ).otherwise(F.col("columns"))
-    exp = expand_rows(inp).join(settings, "list_id").withColumn("_fields", appended)
-    rows = conv.unionByName(auth).unionByName(exp)
+    none = {"id": "bigint", "guid": "string", "slug": "string"}
+    auth = author_rows(inp).select("list_id", *[F.lit(None).cast(t).alias(c) for c, t in none.items()], "user_id")
+    rows = (
+        convert_rows(inp)
+        .unionByName(auth)
+        .unionByName(expand_rows(inp))
+        .join(export_fields(inp), "list_id")
+    )
     values = {c: F.col(c) for c in resolve.RESULT_COLUMNS}
     body = rows.select("list_id", F.lit(False).alias("is_header"), export.render_line_by_names(F.col("_fields"), values).alias("text"))
     headers = (
