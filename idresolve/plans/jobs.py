@@ -275,7 +275,7 @@ def export_job(spark: SparkSession, folder: str) -> DataFrame:
     return export_rows(ListInputs.load(spark, folder))
 
 
-def shortfall_per_list(inp: ListInputs, rows: DataFrame, lists: DataFrame) -> DataFrame:
+def list_shortfall(inp: ListInputs, rows: DataFrame, lists: DataFrame) -> DataFrame:
     """``(list_id, nonblank, rows, shortfall)`` for each of ``lists``."""
     nonblank = _count(inp.lines.join(lists.select("list_id"), "list_id", "left_semi"), "nonblank")
     return (
@@ -320,7 +320,7 @@ def run_lookup_job(spark: SparkSession, folder: str, out: str, which: str = "con
     write_keyed(rows, paths["rows"], key)
     text = export_rows(inp).join(lists.select("list_id"), "list_id", "left_semi")
     export.write_text(text, paths["text"], partition_by=["list_id"])
-    shortfall_per_list(inp, rows, lists).write.parquet(paths["shortfall"])
+    list_shortfall(inp, rows, lists).write.parquet(paths["shortfall"])
     return paths
 
 
@@ -346,3 +346,15 @@ def run_list_report_job(spark: SparkSession, folder: str, out: str) -> str:
     path = os.path.join(out, "list_report")
     write_keyed(list_report(ListInputs.load(spark, folder)), path, ["list_id"])
     return path
+
+
+def unmatched_per_list(spark: SparkSession, folder: str) -> DataFrame:
+    """``(list_id, value)``: distinct non-empty values of each valid convert list that give no row."""
+    inp = ListInputs.load(spark, folder)
+    return unmatched_lines(inp).select("list_id", F.col("line").alias("value"))
+
+
+def shortfall_per_list(spark: SparkSession, folder: str) -> DataFrame:
+    """``(list_id, nonblank, rows, shortfall)`` for every valid convert list: the warning each list's lookup prints."""
+    inp = ListInputs.load(spark, folder)
+    return list_shortfall(inp, convert_rows(inp), inp.convert_lists())
