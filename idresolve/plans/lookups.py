@@ -135,6 +135,11 @@ def expand_webext_by_guid(spark: SparkSession, folder: str) -> DataFrame:
     return _expand(spark, folder, "guid", webext_only=True)
 
 
+def expand_webext_by_slug(spark: SparkSession, folder: str) -> DataFrame:
+    """``expand_by_slug`` keeping returned add-ons with a WebExtension file."""
+    return _expand(spark, folder, "slug", webext_only=True)
+
+
 def distinct_seed_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct authors of the add-ons named by guid: where an expansion starts."""
     cat = load_catalog(spark, folder)
