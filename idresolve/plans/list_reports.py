@@ -7,7 +7,7 @@ deduplication of repeated deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idresolve.functions.expressions import is_nonblank, lookup_key, line_kind, utc_day
@@ -116,17 +116,13 @@ def top_requested_addons(spark: SparkSession, folder: str, k: int = 100) -> Data
     named = audit.name_by_own_kind(counts, cat.addons)
     requests = named.groupBy("id").agg(F.sum("_n").alias("requests"))
     live = cat.addons.select("id", "guid", "slug")
+    # a top-k: each task keeps its own k best, then k of those are kept
     top = requests.orderBy(F.col("requests").desc(), F.col("id").asc()).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(_rank_window()).cast("int"))
+    order = Window.orderBy(F.col("requests").desc(), F.col("id").asc())
+    ranked = top.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.join(live, "id").select("id", "guid", "slug", "requests", "rank")
 
 
-def _rank_window():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.col("requests").desc(), F.col("id").asc())
-
-
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The guid lookup as comma-joined escaped text: a header, then one line per row."""
     return export.text_lines(convert_by_guid(spark, folder), ["id", "guid", "slug", "user_id"])
