@@ -54,6 +54,14 @@ class ListInputs:
         self.lists = audit.list_problems(lists)
         self.lines = nonblank_lines(lines).select("list_id", "line_no", "line")
         self._kinds = kinds
+        self._memo: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        """The same DataFrame object each time, so every branch of a combined plan
+        carries one copy of the shared subplan and Spark reuses its shuffles."""
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ListInputs":
@@ -63,6 +71,9 @@ class ListInputs:
         """``(list_id, kind_used)`` for valid convert lists: the declared kind, or the detected one for auto."""
         if self._kinds is not None:
             return self._kinds
+        return self._once("kind_used", self._detect_kinds)
+
+    def _detect_kinds(self) -> DataFrame:
         valid = self.lists.where((F.col("command") == "convert") & F.col("reason").isNull())
         auto_lines = self.lines.join(valid.where(F.col("kind") == "auto").select("list_id"), "list_id", "left_semi")
         detected = classify.detect_kind(auto_lines, GROUP).withColumnRenamed("kind", "_detected")
@@ -79,6 +90,9 @@ class ListInputs:
         ``job`` is ``convert``, ``authors`` (convert lists asking only for
         ``user_id``), ``expand`` (convert lists with expansion) or ``partition``.
         """
+        return self._once("settings", self._settings)
+
+    def _settings(self) -> DataFrame:
         only_user = F.col("columns") == _only_user_id()
         job = (
             F.when(F.col("command") == "partition", F.lit("partition"))
@@ -105,6 +119,9 @@ class ListInputs:
 
     def all_keyed_lines(self) -> DataFrame:
         """``(list_id, job, kind, line, key)`` for the lines of every valid lookup list."""
+        return self._once("all_keyed_lines", self._all_keyed_lines)
+
+    def _all_keyed_lines(self) -> DataFrame:
         lookups = self.settings().where(F.col("job") != "partition").select("list_id", "job")
         kinds = self.kind_used().withColumnRenamed("kind_used", "kind")
         lines = self.lines.join(lookups, "list_id").join(kinds, "list_id")
