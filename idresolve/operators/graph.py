@@ -27,27 +27,29 @@ def hops_from(seeds: DataFrame, links: DataFrame, max_hops: int | None = None) -
 
     ``links`` holds ``(addon_id, user_id)`` pairs, deduplicated. Breadth-first:
     round ``k`` takes the add-ons first reached in round ``k - 1``, finds their
-    authors not seen before, and then those authors' add-ons not seen before.
+    authors not seen before, and then those authors' add-ons not seen before. A
+    neighbour of round ``k`` can only have been seen in the round just before it,
+    so one anti-join a step is enough.
     ``max_hops`` stops early (``None`` runs until nothing new appears).
     """
     ensure_checkpoint_dir(seeds.sparkSession)
+    links = links.checkpoint()
     level = seeds.select("id").distinct().withColumn("hops", F.lit(0)).checkpoint()
     levels = [level]
-    users_seen: list[DataFrame] = []
+    last_users: DataFrame | None = None
     k = 0
     while max_hops is None or k < max_hops:
         k += 1
         frontier = level.select(F.col("id").alias("addon_id"))
         users = links.join(frontier, "addon_id", "left_semi").select("user_id").distinct()
-        for seen in users_seen:
-            users = users.join(seen, "user_id", "left_anti")
+        if last_users is not None:
+            users = users.join(last_users, "user_id", "left_anti")
         users = users.checkpoint()
         if users.isEmpty():
             break
-        users_seen.append(users)
+        last_users = users
         reached = links.join(users, "user_id", "left_semi").select(F.col("addon_id").alias("id")).distinct()
-        for seen in levels:
-            reached = reached.join(seen.select("id"), "id", "left_anti")
+        reached = reached.join(level.select("id"), "id", "left_anti")
         level = reached.withColumn("hops", F.lit(k)).checkpoint()
         if level.isEmpty():
             break
@@ -62,56 +64,56 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to the node's smallest neighbour (or itself)."""
-    low = edges.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("_m"))
+    """Connect every larger neighbour of a node to the node's smallest neighbour (or itself).
+
+    The per-node minimum is checkpointed before the join: both sides of the join
+    then come straight from a shuffle, so a hub's edges can be split over tasks.
+    """
+    low = edges.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("_m")).checkpoint()
     return _undirected(edges.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("u"), F.col("_m").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
     smaller = edges.where(F.col("v") < F.col("u"))
-    low = smaller.groupBy("u").agg(F.min("v").alias("_m"))
+    low = smaller.groupBy("u").agg(F.min("v").alias("_m")).checkpoint()
     moved = smaller.join(low, "u").select(F.col("v").alias("u"), F.col("_m").alias("v"))
     centre = low.select("u", F.col("_m").alias("v"))
     return _undirected(moved.unionByName(centre))
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    """True when two edge sets hold the same edges (both are free of repeats)."""
-    marked_a = a.withColumn("_a", F.lit(True))
-    marked_b = b.withColumn("_b", F.lit(True))
-    diff = marked_a.join(marked_b, ["u", "v"], "full").where(F.col("_a").isNull() | F.col("_b").isNull())
-    return diff.isEmpty()
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and order-free hash sums of an edge set without repeats: equal sets have equal ones."""
+    h = F.xxhash64("u", "v")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(h.bitwiseAND(0xFFFFFFFF)), F.sum(F.shiftrightunsigned(h, 32))).first())
 
 
-def components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the undirected ``edges`` ``(u, v)``; the smallest node names it.
+
+    Nodes may have any type that Spark can order, structs included. The
+    alternating large-star / small-star contraction of Kiveris et al. (2014)
+    turns every component into a star around its smallest node in a number of
+    rounds logarithmic in the number of nodes, without ever grouping a component
+    into one task. It runs until a round changes nothing; each round's edges are
+    checkpointed. A node whose only edge is to itself is not returned.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = _undirected(edges).checkpoint()
+    before = None
+    while (now := _fingerprint(edges)) != before:
+        before = now
+        edges = _small_star(_large_star(edges).checkpoint()).checkpoint()
+    centre = edges.groupBy("u").agg(F.min("v").alias("_m"))
+    return centre.select(F.col("u").alias("node"), F.least("u", "_m").alias("component"))
+
+
+def components(links: DataFrame) -> DataFrame:
     """``(id, component)``: each linked add-on's connected component, named by its smallest add-on id.
 
-    Add-ons and users become the nodes of one graph (an add-on ``a`` as
-    ``2a``, a user ``u`` as ``2u + 1``), and the alternating large-star /
-    small-star contraction of Kiveris et al. (2014) turns every component into
-    a star around its smallest node in a number of rounds logarithmic in the
-    number of nodes, without ever grouping a component into one task. Each
-    round's edges are checkpointed.
+    Add-ons and users are the nodes of one graph, told apart by a type that
+    sorts add-ons first, so the smallest node of a component is its smallest add-on.
     """
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    limit = F.lit((1 << 62) - 1)
-    pairs = links.select("addon_id", "user_id").distinct()
-    (too_big,) = pairs.agg(F.max((F.abs("addon_id") > limit) | (F.abs("user_id") > limit)).alias("b")).first()
-    if too_big:
-        raise ValueError("ids must stay below 2**62 to be encoded as graph nodes")
-    edges = _undirected(
-        pairs.select((F.col("addon_id") * 2).alias("u"), (F.col("user_id") * 2 + 1).alias("v"))
-    ).checkpoint()
-    for _ in range(max_rounds):
-        large = _large_star(edges).checkpoint()
-        small = _small_star(large).checkpoint()
-        done = _same(small, edges)
-        edges = small
-        if done:
-            break
-    centre = edges.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("label"))
-    addons = centre.where(F.pmod("u", F.lit(2)) == 0).select((F.col("u") / 2).cast("bigint").alias("id"), "label")
-    smallest = addons.groupBy("label").agg(F.min("id").alias("component"))
-    return addons.join(smallest, "label").select("id", "component")
+    node = lambda kind, column: F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
+    found = connected_components(links.select(node(0, "addon_id").alias("u"), node(1, "user_id").alias("v")))
+    return found.where("node.kind = 0").select(F.col("node.id").alias("id"), F.col("component.id").alias("component"))
