@@ -7,11 +7,15 @@ the square root of the minhash work. Two documents of similarity ``s`` share a k
 with probability ``(1 - (1 - s**r)**m)**2``, 99.8% at 0.8 and over 99.98% from 0.87
 with the defaults.
 
-Documents with equal sets are one class and only its smallest id is compared. Within
-a table bucket members are compared with a few leaders rather than with each other,
-and members already connected need no further comparison. Buckets whose members are
-not yet all connected go through more rounds, each with twice the leaders, until
-every pair of unconnected members has been compared, so no bucket is capped.
+Documents with equal sets are one class and only its smallest id is compared. Members
+of a table bucket are compared with its most central document, the one with the most
+matches over all tables: in a family of edited copies that is the text closest to the
+original. Buckets whose members are not all connected by then go through further
+rounds with the next most central members, against members of other components only,
+until a round of ``LEADERS`` leaders connects nothing new. So every pair of a bucket of
+up to ``LEADERS`` members is settled, and the work stays in proportion to the rows. In a
+larger family, a link between two documents that both lie far from its centre, and that
+no chain of other links joins, can be missed.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ from idresolve.operators.graph import connected_components
 
 COLLECTION = 10
 ROWS = 3
+LEADERS = 16
 _BLOCK = 1 << 14
 
 
@@ -107,10 +112,13 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, id
     classes = stored(usable.groupBy(*same_set).agg(F.min("id").alias("id"), F.first("keys").alias("keys")))
 
     rows = _table_rows(classes)
-    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("leader")).where("n > 1")
-    members = stored(rows.join(shared.select("bucket", "leader"), "bucket"))
-    involved = members.select("id").distinct()
-    bodies = stored(docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).join(involved, "id"))
+    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    matched = stored(rows.join(shared, "bucket"))
+    centrality = matched.groupBy("id").agg(F.sum("n").alias("weight"))
+    members = stored(matched.select("bucket", "id").join(centrality, "id"))
+    bodies = stored(
+        docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).join(centrality.select("id"), "id")
+    )
     check = partial(_confirm, size=size, percent=percent)
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -118,30 +126,28 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, id
         right = bodies.select(F.col("id").alias("v"), F.col("text").alias("b"))
         return stored(pairs.join(left, "u").join(right, "v").select("u", "v", "a", "b").mapInArrow(check, "u long, v long"))
 
-    compared = [stored(members.where("id > leader").select(F.col("leader").alias("u"), F.col("id").alias("v")).distinct())]
-    confirmed = [links(compared[0])]
-    component = None
-    leaders = 1
+    centre = members.groupBy("bucket").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"))
+    first = members.join(centre, "bucket").where("id != centre")
+    confirmed = [links(first.select(F.col("centre").alias("u"), F.col("id").alias("v")).distinct())]
+    component = stored(connected_components(confirmed[0]))
+    low, high = 1, LEADERS // 4
     while True:
-        if component is None or not confirmed[-1].isEmpty():
-            component = stored(connected_components(reduce(DataFrame.unionByName, confirmed)))
-        node = component.select(F.col("node").alias("id"), "component")
-        placed = members.select("bucket", "id").join(node, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        ranked = placed.join(open_buckets.select("bucket"), "bucket").withColumn(
-            "rank", F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
+        placed = members.join(component.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
+            "component", F.coalesce("component", "id")
         )
-        ranked = stored(ranked)
-        first = ranked.where(F.col("rank") <= 2 * leaders).select("bucket", F.col("id").alias("u"), F.col("component").alias("c"))
-        pairs = (
-            first.join(ranked, "bucket").where("u < id and c != component").select("u", F.col("id").alias("v")).distinct()
+        torn = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("torn")).where("torn")
+        order = Window.partitionBy("bucket").orderBy(F.desc("weight"), F.desc("id"))
+        ranked = stored(placed.join(torn.select("bucket"), "bucket").withColumn("rank", F.row_number().over(order)))
+        leaders = ranked.where(F.col("rank").between(low, high)).select(
+            "bucket", F.col("id").alias("u"), F.col("component").alias("of_u"), F.col("rank").alias("before")
         )
-        pairs = stored(pairs.join(reduce(DataFrame.unionByName, compared), ["u", "v"], "left_anti"))
-        if pairs.isEmpty() and ranked.where(F.col("rank") > 2 * leaders).isEmpty():
+        pairs = leaders.join(ranked, "bucket").where("before < rank and of_u != component")
+        confirmed.append(links(pairs.select("u", F.col("id").alias("v")).distinct()))
+        if not confirmed[-1].isEmpty():
+            component = stored(connected_components(reduce(DataFrame.unionByName, confirmed)))
+        elif high >= LEADERS:
             break
-        compared.append(pairs)
-        confirmed.append(links(pairs))
-        leaders *= 2
+        low, high = high + 1, high + LEADERS
 
     of_class = classes.join(component.withColumnRenamed("node", "id"), "id", "left").select(
         *same_set, F.coalesce("component", "id").alias("component_id")
