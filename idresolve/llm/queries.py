@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idresolve.llm.languages import identify_languages, learn_languages
+from idresolve.llm.maxent import score_texts
 from idresolve.llm.neardups import near_duplicate_classes
 from idresolve.llm.repeats import remove_repeats
+from idresolve.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +32,41 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of near copies over two-word shingles."""
     classes = near_duplicate_classes(table(spark, folder, "documents"), size=2)
     return classes.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def held_out(doc_id: str, parts: int, rest: int) -> Column:
+    """Documents kept out of training: a checksum of the id leaves ``rest``."""
+    return F.crc32(F.col(doc_id).cast("string")) % parts == rest
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a model of two thirds of the labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").where(~held_out("doc_id", 3, 1))
+    scored = score_toxicity(docs, learn_toxicity(docs, labels)).select("row.doc_id", "score", "spans")
+    return scored.select(
+        "doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans"
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document by a model of three quarters of the labelled documents."""
+    docs = table(spark, folder, "documents")
+    model = learn_languages(docs.where(~held_out("doc_id", 4, 2)))
+    found = identify_languages(docs.select("doc_id", "text"), *model)
+    return found.select("row.doc_id", held_out("row.doc_id", 4, 2).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a model of six sevenths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_texts(docs, docs.where(~held_out("doc_id", 7, 2)))
+    return scored.select(
+        "row.doc_id",
+        held_out("row.doc_id", 7, 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
