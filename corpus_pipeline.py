@@ -1,3 +1,74 @@
-"""From raw documents to a training mix."""
+"""From raw documents to a training mix.
 
-STAGES = []
+Each stage takes the documents that the stage before it kept and returns those that it
+keeps; the last returns the mix. Tables other than the documents (labels, benchmark
+items) are read from the folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from idresolve.llm.contamination import contained_items
+from idresolve.llm.mixing import mix_sources
+from idresolve.llm.neardups import near_duplicate_classes
+from idresolve.llm.queries import table
+from idresolve.llm.repeats import remove_repeats
+from idresolve.llm.stored import stored
+from idresolve.llm.toxicity import learn_toxicity, score_toxicity
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that score below 0.7 by a model of the folder's labels."""
+    model = learn_toxicity(docs, table(spark, folder, "labels"))
+    return score_toxicity(docs, model).where("score < 0.7").select("row.*")
+
+
+def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest id.
+
+    Documents with a null id stay; rows that repeat an id stay or go together.
+    """
+    classes = near_duplicate_classes(docs, size=5, percent=80)
+    return docs.join(classes.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, less every passage of 50 words that also stands elsewhere."""
+    kept = remove_repeats(docs, threshold=50, unit="word")
+    text = F.col("kept").cast("string")
+    parts = {c: F.col(f"row.`{c}`") for c in docs.columns if c != "text"} | {"text": text}
+    if "n_chars" in parts:
+        parts["n_chars"] = F.when(F.col("n_removed") > 0, F.length(text).cast("long")).otherwise(parts["n_chars"])
+    return kept.select(*[parts[c].alias(c) for c in docs.columns])
+
+
+def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that contain no item of the benchmark."""
+    found = contained_items(docs, table(spark, folder, "benchmark")).select(F.col("doc").alias("_leak")).distinct()
+    return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["_leak"], "left_anti")
+
+
+def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The training mix: every document as often as its source's weight asks for, numbered by ``copy``."""
+    mixed = mix_sources(docs).where("copies > 0")
+    columns = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "copy"]
+    return mixed.select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
+
+
+STAGES = [
+    ("toxicity", without_toxic),
+    ("near_duplicates", without_near_copies),
+    ("repeated_passages", without_repeated_passages),
+    ("benchmark_decontamination", without_benchmark_items),
+    ("source_mix", mixed_by_source),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages in turn over the folder's documents, each result written before the next stage reads it."""
+    docs = table(spark, folder, "documents")
+    for _, stage in STAGES[:-1]:
+        docs = stored(stage(spark, docs, folder))
+    return STAGES[-1][1](spark, docs, folder)

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idresolve.llm.contamination import contained_items
 from idresolve.llm.languages import identify_languages, learn_languages
 from idresolve.llm.maxent import score_texts
+from idresolve.llm.mixing import mix_sources
 from idresolve.llm.neardups import near_duplicate_classes
+from idresolve.llm.neighbours import nearest
 from idresolve.llm.repeats import remove_repeats
 from idresolve.llm.toxicity import learn_toxicity, score_toxicity
+from idresolve.llm.urlrules import judge_urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,12 +23,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once 400-byte passages that occur more than once are gone."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
+    kept = F.coalesce("kept", F.lit("").cast("binary"))
     return remove_repeats(docs, threshold=400).select(
         "row.doc_id",
-        (F.length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
+        (F.length(kept) + F.col("n_removed")).cast("long").alias("n_bytes"),
         "n_removed",
         "n_spans",
-        F.sha2("kept", 256).alias("kept_sha256"),
+        F.sha2(kept, 256).alias("kept_sha256"),
     )
 
 
@@ -70,3 +75,34 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix with weighted sources takes."""
+    mixed = mix_sources(table(spark, folder, "documents").select("doc_id", "source", "text"))
+    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors for every twentieth id."""
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest(vectors, vectors.where("id % 20 = 0"), k=20)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document contains, with the share of its shingles found there."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return contained_items(docs, table(spark, folder, "benchmark")).drop("doc")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    rules = [
+        ("com", "/", "allow"),
+        ("example.com", "/en/", "block"),
+        ("www.example.com", "/en/", "allow"),
+        ("net", "/es/", "block"),
+        ("net", "/fr/", "block"),
+    ]
+    judged = judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules)
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")

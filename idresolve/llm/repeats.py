@@ -154,6 +154,7 @@ def repeated_windows(docs: DataFrame, threshold: int, unit: str = "byte") -> Dat
 def _remove(batches: Iterator[pa.RecordBatch], threshold: int, unit: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row, runs = batch.column(0), batch.column(2).to_pylist()
+        null = batch.column(1).is_null().to_numpy(zero_copy_only=False)
         for first, end, data, offsets in texts(batch.column(1)):
             _, begins, ends, bounds = tokens(data, offsets, unit)
             kept, removed, spans = [], [], []
@@ -172,7 +173,7 @@ def _remove(batches: Iterator[pa.RecordBatch], threshold: int, unit: str) -> Ite
                 removed.append(int(gone.sum()))
                 spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
             yield pa.RecordBatch.from_arrays(
-                [row.slice(first, end - first), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
+                [row.slice(first, end - first), pa.array(kept, pa.binary(), mask=null[first:end]), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
                 ["row", "kept", "n_removed", "n_spans"],
             )
 
@@ -181,7 +182,7 @@ def remove_repeats(docs: DataFrame, threshold: int, unit: str = "byte", text: st
     """Take out of every text what a passage of ``threshold`` tokens covers that also starts elsewhere.
 
     Returns ``row`` (a struct of all input columns but the text), ``kept`` (the
-    remaining bytes; empty for a null text), ``n_removed`` (bytes) and ``n_spans``
+    remaining bytes; null for a null text), ``n_removed`` (bytes) and ``n_spans``
     (maximal removed runs). All occurrences go, the first one included. With
     ``unit="word"`` tokens are words, compared with A-Z lower-cased, and a removed
     run also holds the white space between its words.
