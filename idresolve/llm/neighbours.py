@@ -2,9 +2,10 @@
 
 Vectors are extended by one component to a common length, which turns the largest inner
 product into the smallest distance. Each of ``PROJECTIONS`` random lines has the vectors
-in a sorted array. A query opens a window around its own place on every line and widens
-all of them step by step (virtual rehashing); a vector in at least ``COLLISIONS`` windows
-is a candidate. Once there are enough candidates, all of them are verified exactly.
+in a sorted array, in which places are counted in ``STEPS`` equal parts. A query opens a
+window around its own place on every line and widens all of them step by step (virtual
+rehashing); a vector in at least ``COLLISIONS`` windows is a candidate. Once there are
+enough candidates, all of them are verified exactly.
 
 Vectors are dealt into shards with their own arrays and queries into blocks; a task
 searches one block in one shard, and the best of all shards are merged.
@@ -19,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PROJECTIONS = 48
-COLLISIONS = 30
+PROJECTIONS = 128
+COLLISIONS = 82
+STEPS = 256
+FIRST_WIDTH, WIDEN = 72, 12
 #: A window stops widening when this many vectors of the shard are candidates.
-ENOUGH = 400
-SHARD, BLOCK = 16384, 1024
+ENOUGH = 1000
+SHARD, BLOCK = 16384, 4096
 
 
 def usable(vector: Column) -> Column:
@@ -37,6 +40,17 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.astype(np.float64).reshape(len(column), -1)
 
 
+def _collisions(own: np.ndarray, centre: np.ndarray, width: int) -> np.ndarray:
+    """In how many lines' windows each vector lies."""
+    hits = np.zeros(own.shape[1], np.uint8)
+    low = np.maximum(centre.astype(np.int64) - width, 0)
+    span = (np.minimum(centre.astype(np.int64) + width, STEPS - 1) - low).astype(np.uint8)
+    for line, start, size in zip(own, low.astype(np.uint8), span, strict=True):
+        # places below the window wrap around to large values
+        hits += ((line - start) <= size).view(np.uint8)
+    return hits
+
+
 def _search(vectors: pa.Table, queries: pa.Table, k: int, longest: float) -> pa.Table:
     empty = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
     if not len(vectors) or not len(queries):
@@ -46,26 +60,21 @@ def _search(vectors: pa.Table, queries: pa.Table, k: int, longest: float) -> pa.
     lines = np.random.Generator(np.random.PCG64(11)).standard_normal((points.shape[1] + 1, PROJECTIONS))
     rest = np.sqrt(np.maximum(longest**2 - (points**2).sum(axis=1), 0))
     places = points @ lines[:-1] + rest[:, None] * lines[-1]
-    order = np.argsort(places, axis=0, kind="stable").T.copy()
-    ranked = np.take_along_axis(places.T, order, axis=1)
     # a query is scaled to the common length: that changes no order of its inner products
     centres = (wanted * (longest / np.sqrt((wanted**2).sum(axis=1)))[:, None]) @ lines[:-1]
+    arrays = np.sort(places, axis=0).T
+    steps = lambda line, x: np.searchsorted(line, x) * STEPS // (len(ids) + 1)
+    own = np.stack([steps(line, x) for line, x in zip(arrays, places.T, strict=True)]).astype(np.uint8)
+    asked_at = np.stack([steps(line, x) for line, x in zip(arrays, centres.T, strict=True)]).astype(np.uint8)
     enough = min(ENOUGH + k, len(ids))
     found: list[tuple[np.ndarray, ...]] = []
+    width = FIRST_WIDTH
     for q in range(len(asked)):
-        hits, width = np.zeros(len(ids), np.uint8), longest * 0.25
-        low = np.array([np.searchsorted(ranked[j], centres[q, j]) for j in range(PROJECTIONS)])
-        high = low.copy()
-        while True:
-            for j in range(PROJECTIONS):
-                a, b = np.searchsorted(ranked[j], (centres[q, j] - width, centres[q, j] + width))
-                hits[order[j, a : low[j]]] += 1
-                hits[order[j, high[j] : b]] += 1
-                low[j], high[j] = min(a, low[j]), max(b, high[j])
-            near = np.flatnonzero(hits >= COLLISIONS)
-            if len(near) >= enough:
-                break
-            width *= 1.25
+        # the last query's width, less a step, is a good first guess
+        width, near = max(width - 2 * WIDEN, WIDEN), np.zeros(0, np.int64)
+        while len(near) < enough:
+            near = np.flatnonzero(_collisions(own, asked_at[:, q], width) >= COLLISIONS)
+            width += WIDEN
         near = near[ids[near] != asked[q]]
         score = points[near] @ wanted[q]
         best = np.lexsort((ids[near], -score))[:k]
