@@ -1,47 +1,32 @@
 """Dense 1-based positions in a global order, without pulling rows into one task.
 
-``row_number`` over an unpartitioned window moves every row to one task, and a
-window per list would put a whole bulk list in one task. Instead rows are cut
-into blocks of at most ``block`` consecutive values of the last sort column
-within each prefix of the other sort columns. Each block's row count gives it an
-offset (a small table with one row per block), and a row's position is its
-block's offset plus its row number inside the block. Every step is a
-deterministic function of the data, so a retried task numbers rows the same way.
+``row_number`` over an unpartitioned window moves every row to one task. Instead the
+rows are dealt into ranges of the full order and stored, the few row counts of those
+ranges give each range its offset, and a row's position is its range's offset plus its
+row number inside the range. Storing the ranges keeps them fixed when a task is retried.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from idresolve.session import ensure_checkpoint_dir
 
-def with_position(
-    df: DataFrame,
-    prefix: Sequence[str],
-    last: str,
-    name: str = "pos",
-    block: int = 65536,
-) -> DataFrame:
-    """``df`` plus a gap-free 1-based ``name`` ordered by ``prefix`` then ``last``.
 
-    ``last`` must be an integral column, unique within each ``prefix`` group.
-    """
-    keys = [*prefix, "_blk"]
-    blocked = df.withColumn("_blk", F.floor(F.col(last) / F.lit(block)))
-    sizes = blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        *keys,
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
+def with_position(df: DataFrame, *order: str | Column, name: str = "pos") -> DataFrame:
+    """``df`` plus a gap-free 1-based ``name`` in the given order, which should have no ties."""
+    ensure_checkpoint_dir(df.sparkSession)
+    dealt = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    # one row per range, and there are as many ranges as shuffle partitions
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
     )
-    inside = F.row_number().over(Window.partitionBy(*keys).orderBy(last))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return (
-        blocked.withColumn("_i", inside)
-        .join(offsets, keys)
-        .withColumn(name, (F.col("_off") + F.col("_i")).cast("bigint"))
-        .drop("_blk", "_i", "_off")
+        dealt.withColumn("_row", inside)
+        .join(F.broadcast(offsets), "_range")
+        .withColumn(name, (F.col("_before") + F.col("_row")).cast("bigint"))
+        .drop("_range", "_row", "_before")
     )

@@ -43,7 +43,7 @@ def partition_selected(spark: SparkSession, folder: str) -> DataFrame:
 def ordered_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Classified lines numbered in section order: ids, then guids, then slugs, each by list and line."""
     parts = classify.partition(_lines(spark, folder)).withColumn("_rank", classify.kind_rank("kind"))
-    numbered = with_position(parts, ["_rank", "list_id"], "line_no")
+    numbered = with_position(parts, "_rank", "list_id", "line_no")
     return numbered.select("list_id", "line_no", F.col("line").alias("value"), "kind", "pos")
 
 
