@@ -32,7 +32,7 @@ GROUPS, BANDS = 12, 4
 CLASSES = GROUPS * BANDS + 1
 FEATURES = 1 << 13
 ROUNDS = 2
-BATCH = 1 << 13
+BATCH = 1 << 11
 SIGNS = 8
 END = mix(BYTE_VALUES[:1])
 
@@ -127,7 +127,9 @@ def features(tokens: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> np.
 
 
 def _softmax(weights: np.ndarray, index: np.ndarray) -> np.ndarray:
-    logits = weights[index[:, 0]] + weights[index[:, 1]] + weights[index[:, 2]]
+    logits = weights.take(index[:, 0], axis=0)
+    logits += weights.take(index[:, 1], axis=0)
+    logits += weights.take(index[:, 2], axis=0)
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
     logits /= logits.sum(axis=1, keepdims=True)
@@ -149,11 +151,14 @@ def _gradient_steps(batches: Iterator[pa.RecordBatch], vocabulary, weights) -> I
                 error = -_softmax(now, own)
                 error[np.arange(len(target)), target] += 1
                 flat = own.ravel()
-                order = np.argsort(flat, kind="stable")
-                first = np.flatnonzero(np.append(True, flat[order][1:] != flat[order][:-1]))
-                slope = np.add.reduceat(error[order // own.shape[1]], first, axis=0)
-                at = flat[order][first]
-                scale[at, 0] += (slope**2).mean(axis=1)
+                order = np.argsort(flat.astype(np.uint16), kind="stable")
+                ranked = flat[order]
+                first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+                # sums over equal features as differences of a running sum
+                running = np.cumsum(error.take(order // own.shape[1], axis=0), axis=0)
+                slope = np.diff(running[np.append(first[1:], len(flat)) - 1], axis=0, prepend=np.float32(0))
+                at = ranked[first]
+                scale[at, 0] += np.einsum("ij,ij->i", slope, slope) / CLASSES
                 now[at] += 0.15 * slope / np.sqrt(scale[at])
             tokens_seen += len(tokens)
     if tokens_seen:
