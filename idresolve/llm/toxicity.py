@@ -18,16 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idresolve.llm.textarrays import BYTE_VALUES, LOWER, SPACE, prefix_sums, run_hashes, texts
+from idresolve.llm.textarrays import BYTE_VALUES, LOWER, SPACE, mix, prefix_sums, run_hashes, texts
 
-BITS = 18
+BITS = 22
 CHAIN = 64
 EPOCHS = 30
 #: Labelled documents that training reads at most, by label; the choice follows a hash of the id.
-TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 3000
-#: A form is toxic if next to no clean document holds it and chance would put it into that many
-#: toxic ones alone with a probability below exp(-SURPRISE).
+TOXIC_SAMPLE, CLEAN_SAMPLE = 1000, 2000
+#: A form is toxic if clean documents hardly hold it and chance would put it into that many places
+#: of toxic ones alone with a probability below exp(-SURPRISE). Places after the same word count
+#: once, so that copies of a toxic document do not make all its words toxic.
 SURPRISE = 11.0
+#: Besides every chain with a toxic word, training takes one in so many of the others.
+OTHER_CHAINS = 8
 
 #: White space and ASCII punctuation separate words here, so that "idiot," is "idiot".
 BREAKS = SPACE.copy()
@@ -90,13 +93,14 @@ def marginals(emission: np.ndarray, first: np.ndarray, length: np.ndarray, moves
         after = step @ after
         backward[:, at] = after / after.sum(axis=0)
     both = forward * backward
-    used = np.zeros((2, 2))
     starts = np.zeros(len(emission) + 1, bool)
     starts[first] = True
     at = np.flatnonzero(~starts[1:-1]) if len(emission) > 1 else np.zeros(0, np.int64)
-    pair = forward[:, None, at] * step[:, :, None] * backward[None, :, at + 1]
-    pair[:, 1] *= odds[at + 1]
-    used = (pair / pair.sum(axis=(0, 1))).sum(axis=2) if len(at) else used
+    ahead = backward[:, at + 1]
+    ahead[1] *= odds[at + 1]
+    pair = lambda a, b: forward[a, at] * ahead[b] * step[a, b]
+    total = sum(pair(a, b) for a in (0, 1) for b in (0, 1))
+    used = np.array([[(pair(a, b) / total).sum() for b in (0, 1)] for a in (0, 1)])
     return both[1] / both.sum(axis=0), used
 
 
@@ -106,25 +110,37 @@ def _hashed(features: np.ndarray) -> np.ndarray:
 
 def train(sample: list[str], toxic: np.ndarray) -> ToxicityModel:
     """Fit the field to the sampled texts by gradient ascent on the likelihood of the word labels."""
-    data = np.frombuffer("".join(sample).encode(), np.uint8)
-    offsets = np.cumsum([0, *(len(x.encode()) for x in sample)])
-    features, _, _, bounds = word_features(data, offsets)
-    weights, moves = np.zeros(1 << BITS), np.zeros((2, 2))
+    parts = [word_features(data, offsets) for _, _, data, offsets in texts(pa.array(sample, pa.string()))]
+    features = np.concatenate([p[0] for p in parts]) if parts else np.zeros((0, 3), np.uint64)
+    bounds = np.append(0, np.cumsum(np.concatenate([np.diff(p[3]) for p in parts]))) if parts else np.zeros(1, np.int64)
+    del parts
+    table, moves = np.zeros(1 << BITS, np.float32), np.zeros((2, 2))
     text = np.repeat(np.arange(len(sample)), np.diff(bounds))
     label = np.zeros(len(features), bool)
     rarity = -np.log(max(toxic.mean(), 0.01)) if len(toxic) else 0.0
+    after = mix(np.append(np.zeros(1, np.uint64), features[:-1, 0])[: len(features)])
+    of_toxic = toxic[text] if len(text) else np.zeros(0, bool)
     for column in features.T:
         forms, form = np.unique(column, return_inverse=True)
-        pairs = np.unique(form * len(sample) + text)
-        held = np.bincount(pairs // max(len(sample), 1), minlength=len(forms))
-        in_toxic = np.bincount(pairs[toxic[pairs % max(len(sample), 1)]] // max(len(sample), 1), minlength=len(forms))
-        label |= ((in_toxic * rarity >= SURPRISE) & (held - in_toxic <= 0.02 * in_toxic))[form]
-    label &= toxic[text] if len(text) else False
+        places = [np.unique(column[own] + after[own], return_index=True)[1] for own in (of_toxic, ~of_toxic)]
+        in_toxic, in_clean = (
+            np.bincount(form[own][first], minlength=len(forms)) for own, first in zip((of_toxic, ~of_toxic), places, strict=True)
+        )
+        label |= ((in_toxic * rarity >= SURPRISE) & (in_clean <= 0.02 * in_toxic))[form]
+    label &= of_toxic
     if not label.any():
-        weights[:] = -3.0
-        return ToxicityModel(weights, moves)
+        table[:] = -3.0
+        return ToxicityModel(table, moves)
     index = _hashed(features)
+    del features, after, form, places
     first, length = chains(bounds)
+    wanted = np.maximum.reduceat(label, first) | (np.arange(len(first)) % OTHER_CHAINS == 0)
+    taken = np.repeat(wanted, length)
+    index, label, length = index[taken], label[taken], length[wanted]
+    first = np.cumsum(length) - length
+    # while training, only features that occur have a weight
+    occurring, dense = np.unique(index, return_inverse=True)
+    index, weights = dense.reshape(index.shape), np.zeros(len(occurring))
     starts = np.zeros(len(label), bool)
     starts[first] = True
     inner = np.flatnonzero(~starts[1:])
@@ -142,7 +158,9 @@ def train(sample: list[str], toxic: np.ndarray) -> ToxicityModel:
         move_scale += (seen - used) ** 2
         moves += 0.3 * (seen - used) / np.sqrt(move_scale)
         moves -= moves[0, 0]
-    return ToxicityModel(weights + bias / index.shape[1], moves)
+    table[occurring] = weights
+    table += np.float32(bias / index.shape[1])
+    return ToxicityModel(table, moves)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -159,7 +177,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return train([r.text for r in rows], np.array([r.toxic == 1 for r in rows], bool))
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel, mark: float) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], shared, mark: float) -> Iterator[pa.RecordBatch]:
+    model = shared.value
     for batch in batches:
         for first, end, data, offsets in texts(batch.column(1)):
             features, starts, ends, bounds = word_features(data, offsets)
@@ -192,4 +211,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ma
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(text))
     spread = f"row {rows.schema['row'].dataType.simpleString()}, score double, spans array<struct<start: bigint, end: bigint>>"
-    return rows.mapInArrow(partial(_score, model=model, mark=mark), spread)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return rows.mapInArrow(partial(_score, shared=shared, mark=mark), spread)
