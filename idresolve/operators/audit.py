@@ -60,7 +60,7 @@ def case_insensitive_near_misses(lines: DataFrame, addons: DataFrame) -> DataFra
     """``(list_id, line_no, line, id)`` for guid and slug lines matching only after lower-casing both sides."""
     live = addons.where(is_live("guid"))
     classified = lines.withColumn("kind", line_kind("line")).where(F.col("kind").isin("guid", "slug"))
-    exact = addon_keys(live, ["guid", "slug"]).select("kind", F.col("key").alias("line")).distinct()
+    exact = addon_keys(live, ["guid", "slug"]).select("kind", F.col("key").alias("line"))
     missed = classified.join(exact, ["kind", "line"], "left_anti")
     folded = addon_keys(live, ["guid", "slug"]).select("kind", F.lower("key").alias("lkey"), "id")
     return (
@@ -75,7 +75,7 @@ def whitespace_near_misses(lines: DataFrame, addons: DataFrame) -> DataFrame:
     """``(list_id, line_no, line, id)`` for lines naming nothing as stored but an add-on once stripped."""
     index = live_key_index(addons)
     as_stored = lines.withColumn("kind", line_kind("line")).withColumn("key", lookup_key(F.col("kind"), "line"))
-    missed = as_stored.join(index.select("kind", "key").distinct(), ["kind", "key"], "left_anti").drop("kind", "key")
+    missed = as_stored.join(index.select("kind", "key"), ["kind", "key"], "left_anti").drop("kind", "key")
     stripped = missed.withColumn("_s", strip_surrounding_space("line")).where(F.col("_s") != F.col("line"))
     rekeyed = stripped.withColumn("kind", line_kind("_s")).withColumn("key", lookup_key(F.col("kind"), "_s"))
     return rekeyed.join(index, ["kind", "key"]).select("list_id", "line_no", "line", "id").distinct()
@@ -92,7 +92,7 @@ def list_problems(lists: DataFrame) -> DataFrame:
 
     Convert lists need a known kind and a non-empty list of known, unrepeated
     output columns. Partition lists may leave columns NULL (all kinds) or name
-    known kinds without repeats.
+    known kinds; a repeated kind is kept once.
     """
     cols = F.col("columns")
     n_distinct = F.size(F.array_distinct(cols))
@@ -102,7 +102,7 @@ def list_problems(lists: DataFrame) -> DataFrame:
     convert_cols_ok = F.coalesce(
         cols.isNotNull() & (F.size(cols) > 0) & known_out & (n_distinct == F.size(cols)), F.lit(False)
     )
-    partition_cols_ok = cols.isNull() | F.coalesce(known_kind & (n_distinct == F.size(cols)), F.lit(False))
+    partition_cols_ok = cols.isNull() | F.coalesce(known_kind, F.lit(False))
     reason = (
         F.when(F.col("command") == "convert", F.when(~kind_ok, F.lit("bad_kind")).when(~convert_cols_ok, F.lit("bad_columns")))
         .when(F.col("command") == "partition", F.when(~partition_cols_ok, F.lit("bad_columns")))
@@ -112,8 +112,10 @@ def list_problems(lists: DataFrame) -> DataFrame:
 
 
 def validate_lists(lists: DataFrame) -> DataFrame:
-    """``(list_id, reason)`` for every list whose settings no lookup accepts."""
-    return list_problems(lists).where(F.col("reason").isNotNull()).select("list_id", "reason")
+    """``(list_id, reason)`` for every list whose settings are refused or, for repeated kinds, need mending."""
+    repeats = F.size(F.array_distinct("columns")) < F.size("columns")
+    reason = F.coalesce("reason", F.when(repeats, F.lit("bad_columns")))
+    return list_problems(lists).select("list_id", reason.alias("reason")).where("reason is not null")
 
 
 def late_lines(lists: DataFrame, lines: DataFrame, late_after_s: int = 3600) -> DataFrame:

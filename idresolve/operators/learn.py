@@ -88,13 +88,13 @@ def labelled_lines(lists: DataFrame, lines: DataFrame, cat: Catalog) -> DataFram
     """
     declared = lists.where(F.col("kind").isin(*KINDS)).select("list_id", "kind")
     keyed = lines.join(declared, "list_id").withColumn("key", lookup_key(F.col("kind"), "line"))
-    index = addon_keys(cat.addons.where(is_live("guid")), KINDS).select("kind", "key").distinct()
+    index = addon_keys(cat.addons.where(is_live("guid")), KINDS).select("kind", "key")
     return keyed.join(index, ["kind", "key"], "left_semi").select("list_id", "line_no", "line", "kind")
 
 
 def split(labelled: DataFrame, test_share: int = 20) -> tuple[DataFrame, DataFrame]:
-    """Deterministic train / held-out split by a hash of the list line (``test_share`` percent held out)."""
-    bucket = F.pmod(F.xxhash64("list_id", "line_no"), F.lit(100))
+    """Deterministic train / held-out split by a hash of the value, so that the parts share none (``test_share`` percent held out)."""
+    bucket = F.pmod(F.xxhash64("line"), F.lit(100))
     return labelled.where(bucket >= test_share), labelled.where(bucket < test_share)
 
 

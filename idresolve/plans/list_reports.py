@@ -150,7 +150,7 @@ def approx_distinct_values_per_list(spark: SparkSession, folder: str) -> DataFra
 
 def approx_top_requested(spark: SparkSession, folder: str) -> DataFrame:
     """Values making up at least 0.1% of non-empty lines, found without counting every value."""
-    values = _lines(spark, folder).select(F.col("line").alias("value"))
+    values = load_lines(spark, folder).where(is_nonblank("line")).select(F.col("line").alias("value"))
     return approx.heavy_values(values)
 
 
@@ -163,7 +163,7 @@ def learned_kind_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train the kind classifier on lines of known kind; per kind, held-out hits of the model and of the rules.
 
     Lines of lists declaring id, guid or slug that name an add-on of that kind
-    are the labelled set; a hash of the list line holds a fifth of them out.
+    are the labelled set; a hash of the value holds a fifth of them out.
     With no labelled line there is nothing to learn and no row.
     """
     cat = load_catalog(spark, folder)
@@ -173,3 +173,18 @@ def learned_kind_classifier(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], "kind string, n_test bigint, learned_correct bigint, rules_correct bigint")
     model = learn.train(train_rows)
     return learn.evaluate(model, held_out)
+
+
+def learned_auto_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the valid auto lists with the kind that the learned classifier reads it as.
+
+    The classifier learns from the distinct values of valid lists that declare a
+    kind. With nothing to learn from, lines get their kind by the fixed rules.
+    """
+    lists = audit.list_problems(load_lists(spark, folder)).where((F.col("command") == "convert") & F.col("reason").isNull())
+    lines = _lines(spark, folder)
+    examples = learn.labelled_lines(lists, lines, load_catalog(spark, folder)).select("line", "kind").distinct()
+    auto = lines.join(lists.where("kind = 'auto'").select("list_id"), "list_id", "left_semi").select("list_id", "line_no", "line")
+    if examples.isEmpty():
+        return auto.withColumn("kind", line_kind("line"))
+    return learn.predict(learn.train(examples), auto).withColumnRenamed("predicted", "kind")

@@ -85,9 +85,7 @@ WHERE NOT k.webext OR a.id IN (SELECT id FROM wx)
 pl AS (
   SELECT list_id, columns FROM id_lists
   WHERE command = 'partition'
-    AND (columns IS NULL OR (
-      len(list_distinct(columns)) = len(columns)
-      AND len(list_filter(columns, lambda c: c NOT IN ('id', 'guid', 'slug'))) = 0))
+    AND (columns IS NULL OR len(list_filter(columns, lambda c: c NOT IN ('id', 'guid', 'slug'))) = 0)
 ),
 part_rows AS (
   SELECT l.list_id FROM lines l JOIN pl USING (list_id)

@@ -21,14 +21,19 @@ from pyspark.sql import functions as F
 DEFAULT_LIST_ID_PATTERN = r"(\d+)[^/]*$"
 
 
-def read_line_files(spark: SparkSession, path: str, list_id_pattern: str = DEFAULT_LIST_ID_PATTERN) -> DataFrame:
+def read_line_files(
+    spark: SparkSession, path: str, list_id_pattern: str = DEFAULT_LIST_ID_PATTERN, line_sep: str | None = None
+) -> DataFrame:
     """``(list_id, line_no, line, loaded_at)`` for every line of the text files at ``path``.
 
     ``list_id_pattern`` is a regular expression over the file's full path whose
     first group is the list id; the default takes the last run of digits in the
-    file name, so ``list-42.txt`` and ``42.txt`` both belong to list 42.
+    file name, so ``list-42.txt`` and ``42.txt`` both belong to list 42. ``line_sep``
+    is what ends a line; by default LF, CRLF and CR all do. With ``"\\n"`` carriage
+    returns are part of their lines.
     """
-    raw = spark.read.text(path).select(
+    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
+    raw = reader.text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),

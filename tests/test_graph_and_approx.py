@@ -114,7 +114,7 @@ def test_approx_reach_per_seed(spark, sf001):
 def test_approx_top_requested(spark, sf001):
     con = duck(sf001)
     rows = con.execute(
-        "SELECT line, count(*) FROM (SELECT DISTINCT list_id, line_no, line FROM id_lines WHERE line <> '') GROUP BY 1"
+        "SELECT line, count(*) FROM id_lines WHERE line <> '' GROUP BY 1"
     ).fetchall()
     n = sum(c for _, c in rows)
     exact = dict(rows)

@@ -50,3 +50,16 @@ def test_webext_adds_versions_and_files(spark, sf0001, capsys):
 def test_blank_lines_dropped_at_the_scan(spark, sf0001, capsys):
     text = plan_text(list_reports.partition_lines(spark, sf0001), capsys)
     assert "Not(EqualTo(line,))" in text
+
+
+def test_learned_kinds_of_auto_lists(spark, sf001):
+    """Values that have the shape of one kind get that kind; equal lines get equal kinds."""
+    rows = list_reports.learned_auto_kinds(spark, sf001).collect()
+    kinds = {}
+    for r in rows:
+        kinds.setdefault(r.line, set()).add(r.kind)
+    assert rows and all(len(k) == 1 and k <= {"id", "guid", "slug"} for k in kinds.values())
+    guids = [v for v in kinds if v.startswith("{") and len(v) == 38]
+    ids = [v for v in kinds if v.isascii() and v.isdigit() and len(v) < 8]
+    assert sum(kinds[v] == {"guid"} for v in guids) >= 0.95 * len(guids) > 0
+    assert sum(kinds[v] == {"id"} for v in ids) >= 0.95 * len(ids) > 0
