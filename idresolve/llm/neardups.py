@@ -7,15 +7,15 @@ the square root of the minhash work. Two documents of similarity ``s`` share a k
 with probability ``(1 - (1 - s**r)**m)**2``, 99.8% at 0.8 and over 99.98% from 0.87
 with the defaults.
 
-Documents with equal sets are one class and only its smallest id is compared. Members
-of a table bucket are compared with its most central document, the one with the most
-matches over all tables: in a family of edited copies that is the text closest to the
-original. Buckets whose members are not all connected by then go through further
-rounds with the next most central members, against members of other components only,
-until a round of ``LEADERS`` leaders connects nothing new. So every pair of a bucket of
-up to ``LEADERS`` members is settled, and the work stays in proportion to the rows. In a
-larger family, a link between two documents that both lie far from its centre, and that
-no chain of other links joins, can be missed.
+Documents with equal sets are one class and only its smallest id is compared. The first
+comparison is with the most central document of all its table buckets, the one with the
+most matches over all tables: in a family of edited copies that is the text closest to
+the original. Further rounds compare the members of a bucket with its most central
+ones, then with the next, in other components only and no pair twice, until a round of
+``LEADERS`` leaders connects nothing new. So every pair of a bucket of up to ``LEADERS``
+members is settled, and the work stays in proportion to the rows. In a larger family, a
+link between two documents that both lie far from its centre, and that no chain of other
+links joins, can be missed.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idresolve.llm.stored import stored
@@ -94,6 +94,28 @@ def _table_rows(classes: DataFrame) -> DataFrame:
     return classes.select("id", F.explode(pairs).alias("bucket"))
 
 
+def _pairs_with_leaders(placed: DataFrame, low: int, high: int, percent: int) -> DataFrame:
+    """``(u, v)``: members ``v`` with the leaders ``u`` of their buckets that they may still be linked to.
+
+    The leaders are the members ``low`` to ``high`` of a bucket by centrality. They travel as
+    one short array a bucket, so that two documents that share many buckets do not meet
+    in a row for each. Sets of too different sizes cannot share enough of their union.
+    """
+    order = Window.partitionBy("bucket").orderBy(F.desc("weight"), F.desc("id"))
+    first = placed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= high).where(F.col("rank") >= low)
+    leaders = stored(first.groupBy("bucket").agg(F.collect_list(F.struct("weight", "id", "component", "n_shingles")).alias("leaders")))
+    size = F.col("n_shingles")
+
+    def open_to(x: Column) -> Column:
+        ahead = (x["weight"] > F.col("weight")) | (x["weight"] == F.col("weight")) & (x["id"] > F.col("id"))
+        alike = 100 * F.least(x["n_shingles"], size) >= percent * F.greatest(x["n_shingles"], size)
+        return ahead & alike & (x["component"] != F.col("component"))
+
+    met = placed.join(leaders, "bucket").select("id", F.transform(F.filter("leaders", open_to), lambda x: x["id"]).alias("us"))
+    of_member = met.where(F.size("us") > 0).groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("us"))).alias("us"))
+    return of_member.select(F.explode("us").alias("u"), F.col("id").alias("v"))
+
+
 def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
@@ -114,7 +136,7 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, id
     rows = _table_rows(classes)
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     matched = stored(rows.join(shared, "bucket"))
-    centrality = matched.groupBy("id").agg(F.sum("n").alias("weight"))
+    centrality = matched.groupBy("id").agg(F.sum("n").alias("weight")).join(classes.select("id", "n_shingles"), "id")
     members = stored(matched.select("bucket", "id").join(centrality, "id"))
     bodies = stored(
         docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).join(centrality.select("id"), "id")
@@ -126,23 +148,19 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, id
         right = bodies.select(F.col("id").alias("v"), F.col("text").alias("b"))
         return stored(pairs.join(left, "u").join(right, "v").select("u", "v", "a", "b").mapInArrow(check, "u long, v long"))
 
-    centre = members.groupBy("bucket").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"))
-    first = members.join(centre, "bucket").where("id != centre")
-    confirmed = [links(first.select(F.col("centre").alias("u"), F.col("id").alias("v")).distinct())]
+    centre = stored(members.groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("centre")))
+    central = members.join(centre, "bucket").groupBy("id").agg(F.max("centre").alias("centre"))
+    compared = [stored(central.where("id != centre.id").select(F.col("centre.id").alias("u"), F.col("id").alias("v")))]
+    confirmed = [links(compared[0])]
     component = stored(connected_components(confirmed[0]))
     low, high = 1, LEADERS // 4
     while True:
         placed = members.join(component.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
             "component", F.coalesce("component", "id")
         )
-        torn = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("torn")).where("torn")
-        order = Window.partitionBy("bucket").orderBy(F.desc("weight"), F.desc("id"))
-        ranked = stored(placed.join(torn.select("bucket"), "bucket").withColumn("rank", F.row_number().over(order)))
-        leaders = ranked.where(F.col("rank").between(low, high)).select(
-            "bucket", F.col("id").alias("u"), F.col("component").alias("of_u"), F.col("rank").alias("before")
-        )
-        pairs = leaders.join(ranked, "bucket").where("before < rank and of_u != component")
-        confirmed.append(links(pairs.select("u", F.col("id").alias("v")).distinct()))
+        pairs = _pairs_with_leaders(placed, low, high, percent)
+        compared.append(stored(pairs.join(reduce(DataFrame.unionByName, compared), ["u", "v"], "left_anti")))
+        confirmed.append(links(compared[-1]))
         if not confirmed[-1].isEmpty():
             component = stored(connected_components(reduce(DataFrame.unionByName, confirmed)))
         elif high >= LEADERS:
