@@ -20,6 +20,7 @@ from idresolve.functions.expressions import (
 )
 from idresolve.functions.patterns import INPUT_KINDS, KINDS, OUTPUT_COLUMNS
 from idresolve.operators.catalog import addon_keys
+from idresolve.operators.lines import with_settings
 
 
 def shortfall(nonblank: DataFrame, rows: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def late_lines(lists: DataFrame, lines: DataFrame, late_after_s: int = 3600) ->
     ``max_delay_s`` is the largest delay in whole seconds, truncated toward zero.
     """
     delay_us = F.unix_micros("loaded_at") - F.unix_micros("submitted_at")
-    joined = lines.join(lists.select("list_id", "submitted_at"), "list_id")
+    joined = with_settings(lines, lists.select("list_id", "submitted_at"))
     return joined.groupBy("list_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(delay_us > F.lit(late_after_s * 1_000_000)).alias("late"),

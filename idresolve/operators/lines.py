@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from idresolve.functions.expressions import is_nonblank, lookup_key
 
 LINE_KEY = ["list_id", "line_no"]
+#: Parts that ``with_settings`` deals the lines of each list into.
+PARTS = 16
 
 
 def unique_lines(id_lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -37,6 +39,17 @@ def nonblank_lines(id_lines: DataFrame, columns: Sequence[str] = ("line",)) -> D
     return unique_lines(id_lines.where(is_nonblank("line")), columns)
 
 
+def with_settings(lines: DataFrame, settings: DataFrame) -> DataFrame:
+    """Lines joined to their list's row of ``settings``, with each list dealt into ``PARTS`` parts.
+
+    A plain join on ``list_id`` followed by a grouping on it keeps all lines of a
+    list in one task, however long the list is. ``settings`` has one row a list.
+    """
+    every = settings.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    dealt = lines.withColumn("_part", F.pmod(F.xxhash64("line_no"), F.lit(PARTS)))
+    return dealt.join(every, ["list_id", "_part"]).drop("_part")
+
+
 def distinct_values(id_lines: DataFrame) -> DataFrame:
     """Distinct non-empty line values over every list, as ``line``.
 

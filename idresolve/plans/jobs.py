@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from idresolve.functions.patterns import DEFAULT_KIND
 from idresolve.operators import audit, classify, export, resolve
 from idresolve.operators.catalog import webext_addon_ids
-from idresolve.operators.lines import line_keys, nonblank_lines
+from idresolve.operators.lines import line_keys, nonblank_lines, with_settings
 from idresolve.sources.tables import Catalog, load_catalog, load_lines, load_lists
 
 GROUP = ["list_id"]
@@ -75,8 +75,8 @@ class ListInputs:
 
     def _detect_kinds(self) -> DataFrame:
         valid = self.lists.where((F.col("command") == "convert") & F.col("reason").isNull())
-        auto_lines = self.lines.join(valid.where(F.col("kind") == "auto").select("list_id"), "list_id", "left_semi")
-        detected = classify.detect_kind(auto_lines, GROUP).withColumnRenamed("kind", "_detected")
+        # counted before any join, so a long list reaches its row as partial counts
+        detected = classify.detect_kind(self.lines, GROUP).withColumnRenamed("kind", "_detected")
         return valid.join(detected, "list_id", "left").select(
             "list_id",
             F.when(F.col("kind") == "auto", F.coalesce("_detected", F.lit(DEFAULT_KIND)))
@@ -124,8 +124,7 @@ class ListInputs:
     def _all_keyed_lines(self) -> DataFrame:
         lookups = self.settings().where(F.col("job") != "partition").select("list_id", "job")
         kinds = self.kind_used().withColumnRenamed("kind_used", "kind")
-        lines = self.lines.join(lookups, "list_id").join(kinds, "list_id")
-        return line_keys(lines, None, [*GROUP, "job"])
+        return line_keys(with_settings(self.lines, lookups.join(kinds, "list_id")), None, [*GROUP, "job"])
 
     def keyed_lines(self, job: str) -> DataFrame:
         """``(list_id, kind, line, key)`` for the lines of the lists ``job`` handles."""
@@ -294,7 +293,7 @@ def export_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_shortfall(inp: ListInputs, rows: DataFrame, lists: DataFrame) -> DataFrame:
     """``(list_id, nonblank, rows, shortfall)`` for each of ``lists``."""
-    nonblank = _count(inp.lines.join(lists.select("list_id"), "list_id", "left_semi"), "nonblank")
+    nonblank = _count(inp.lines, "nonblank")
     return (
         lists.select("list_id")
         .join(nonblank, "list_id", "left")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
+from idresolve.operators.lines import with_settings
 from idresolve.plans import catalog_reports, jobs, list_reports, lookups
 
 
@@ -63,3 +65,22 @@ def test_learned_kinds_of_auto_lists(spark, sf001):
     ids = [v for v in kinds if v.isascii() and v.isdigit() and len(v) < 8]
     assert sum(kinds[v] == {"guid"} for v in guids) >= 0.95 * len(guids) > 0
     assert sum(kinds[v] == {"id"} for v in ids) >= 0.95 * len(ids) > 0
+
+
+def test_long_list_is_spread_over_tasks(spark):
+    """Made-up lines, nearly all of one list: the join to the settings keeps every line and splits that list."""
+    lines = spark.range(5000).selectExpr("if(id < 4900, 1L, id) as list_id", "id as line_no", "string(id) as line")
+    settings = lines.select("list_id").distinct().withColumn("kind", F.lit("id"))
+    off = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    before = {k: spark.conf.get(k) for k in off}
+    try:
+        for k, v in off.items():
+            spark.conf.set(k, v)
+        joined = with_settings(lines, settings)
+        per_task = joined.where("list_id = 1").groupBy(F.spark_partition_id()).count().collect()
+        assert joined.columns == ["list_id", "line_no", "line", "kind"]
+        assert sum(r["count"] for r in per_task) == 4900 and joined.count() == 5000
+        assert max(r["count"] for r in per_task) < 2450
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
