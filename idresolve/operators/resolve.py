@@ -57,7 +57,7 @@ def named_addons(
     return wanted.select(*group, "kind", "key").distinct().join(index, ["kind", "key"]).select(*group, "id")
 
 
-def _named_users(keys: DataFrame, group: Sequence[str]) -> DataFrame:
+def named_users(keys: DataFrame, group: Sequence[str]) -> DataFrame:
     """``group + (user_id)`` named by ``user_id`` keys."""
     return (
         keys.where((F.col("kind") == "user_id") & F.col("key").isNotNull())
@@ -159,7 +159,7 @@ def authors(
         named = named_addons(keys, cat.addons, group, kinds).withColumnRenamed("id", "addon_id")
         parts.append(au.join(named, "addon_id").select(*group, "user_id"))
     if "user_id" in kinds:
-        users = _named_users(keys, group)
+        users = named_users(keys, group)
         parts.append(au.join(users, "user_id").select(*group, "user_id"))
     out = parts[0]
     for p in parts[1:]:
@@ -187,7 +187,7 @@ def seed_users(
             cat.addons_users.select("addon_id", "user_id").join(named, "addon_id").select(*group, "user_id")
         )
     if "user_id" in kinds:
-        parts.append(_named_users(keys, group))
+        parts.append(named_users(keys, group))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
