@@ -7,7 +7,8 @@ is already known to stand alone:
 
 1. Neighbouring windows form a run while they share the same smallest hash among
    their ``depth``-token substrings. Equal windows share it wherever they stand, so
-   it is the digit that a pass sorts by. A digit seen once ends its whole run.
+   it is the digit that a pass sorts by. A digit seen once ends its whole run, but for
+   windows equal to another of the same run; the first pass finds those where it makes the runs.
 2. Runs equal in their whole text are repeated as a whole: all their windows are.
 3. Where one digit has runs with different texts, one run of each text goes to the
    next pass with a greater depth. At the full depth a digit is the window itself.
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from idresolve.llm.stored import stored
 from idresolve.llm.textarrays import BYTE_VALUES, LOWER, prefix_sums, run_hashes, texts, word_bounds
 
+#: A row without a digit is settled: its windows are repeated inside their own run.
 RUN_SCHEMA = "digit long, whole long, doc long, part long, start long, n long"
 
 
@@ -79,7 +81,31 @@ def window_runs(
     return digits[starts], whole, text[starts], starts - bounds[text[starts]], ends - starts
 
 
-def _find_runs(batches: Iterator[pa.RecordBatch], threshold: int, depth: int, unit: str) -> Iterator[pa.RecordBatch]:
+def repeats_inside(
+    values: np.ndarray, threshold: int, depth: int, digits: np.ndarray, starts: np.ndarray, n: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows equal to another window of the same run: number of the run, first window, windows."""
+    sums = prefix_sums(values)
+    at = np.arange(len(values) + 1)
+    ordered = np.sort(run_hashes(sums, at[: max(len(values) - depth + 1, 0)], at[depth:]))
+    # equal windows hold their digit at different places
+    places = np.searchsorted(ordered, digits, "right") - np.searchsorted(ordered, digits, "left")
+    some = np.flatnonzero((places > 1) & (n > 1))
+    run = np.repeat(some, n[some])
+    window = np.arange(len(run)) - np.repeat(np.cumsum(n[some]) - n[some], n[some]) + starts[run]
+    hashes = run_hashes(sums, window, window + threshold)
+    order = np.lexsort((hashes, run))
+    same = (hashes[order[1:]] == hashes[order[:-1]]) & (run[order[1:]] == run[order[:-1]])
+    equal = np.zeros(len(run), bool)
+    equal[order[1:][same]] = equal[order[:-1][same]] = True
+    run, window = run[equal], window[equal]
+    first = np.flatnonzero(np.append(True, (np.diff(window) != 1) | (np.diff(run) != 0))[: len(run)])
+    return run[first], window[first], np.diff(np.append(first, len(run)))
+
+
+def _find_runs(
+    batches: Iterator[pa.RecordBatch], threshold: int, depth: int, unit: str, inside: bool
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc, part = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
         for first, end, data, offsets in texts(batch.column(2)):
@@ -90,6 +116,12 @@ def _find_runs(batches: Iterator[pa.RecordBatch], threshold: int, depth: int, un
                 [pa.array(x) for x in (*columns, part[first:end][text] + start, n)],
                 ["digit", "whole", "doc", "part", "start", "n"],
             )
+            if inside:
+                run, window, n = repeats_inside(values, threshold, depth, digit, start + bounds[text], n)
+                row = first + text[run]
+                none = pa.nulls(len(run), pa.int64())
+                settled = [pa.array(x) for x in (doc[row], part[row], part[row] + window - bounds[text[run]], n)]
+                yield pa.RecordBatch.from_arrays([none, none, *settled], ["digit", "whole", "doc", "part", "start", "n"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch], threshold: int, unit: str) -> Iterator[pa.RecordBatch]:
@@ -141,9 +173,10 @@ def repeated_windows(docs: DataFrame, threshold: int, unit: str = "byte") -> Dat
     parts = docs.select("doc", F.lit(0).cast("long").alias("part"), F.col("text").cast("binary").alias("text"))
     found = []
     for depth in depths:
-        runs = stored(parts.mapInArrow(partial(_find_runs, threshold=threshold, depth=depth, unit=unit), RUN_SCHEMA))
-        whole, following = _sort_pass(runs)
-        found.append(whole)
+        find = partial(_find_runs, threshold=threshold, depth=depth, unit=unit, inside=depth == depths[0])
+        runs = stored(parts.mapInArrow(find, RUN_SCHEMA))
+        whole, following = _sort_pass(runs.where("digit is not null"))
+        found += [whole, runs.where("digit is null").select("doc", "start", "n")]
         if depth < threshold:
             wanted = following.groupBy("doc", "part").agg(F.collect_list(F.struct("start", "n")).alias("wanted"))
             cut = partial(_cut_out, threshold=threshold, unit=unit)

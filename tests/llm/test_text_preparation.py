@@ -53,6 +53,7 @@ def test_repeats_match_brute_force(spark):
         a = rng.randint(0, 1900)
         texts.append(prose(rng, rng.randint(0, 20)) + common[a : a + rng.randint(10, 90)] + rng.choice(["x", "é", ""]))
     texts += ["a" * 500, "ab" * 100, "", texts[3]]
+    texts += ["z" * 60, "only here: " + "ha " * 25 + "and on", "no " * 13 + "yes " * 30]
     threshold = 40
     raw = [t.encode() for t in texts]
     seen = Counter(t[i : i + threshold] for t in raw for i in range(len(t) - threshold + 1))
