@@ -10,12 +10,16 @@ with the defaults.
 Documents with equal sets are one class and only its smallest id is compared. The first
 comparison is with the most central document of all its table buckets, the one with the
 most matches over all tables: in a family of edited copies that is the text closest to
-the original. Further rounds compare the members of a bucket with its most central
-ones, then with the next, in other components only and no pair twice, until a round of
-``LEADERS`` leaders connects nothing new. So every pair of a bucket of up to ``LEADERS``
-members is settled, and the work stays in proportion to the rows. In a larger family, a
-link between two documents that both lie far from its centre, and that no chain of other
-links joins, can be missed.
+the original. Further rounds compare the members of a bucket with its ``LEADERS`` most
+central ones, in other components only and no pair twice. So every pair of a bucket of up
+to ``LEADERS`` members is settled.
+
+Larger buckets that share members form a family, and its most central text is the origin.
+What sets a member apart from the origin is the symmetric difference of their sets. Two
+linked members, of which one is not linked to the origin, always share some of it, so a
+join on these shingles finds every link left in the family. How many must be shared
+follows from the sizes; that many of the most common ones need no lookup, which leaves out
+what nearly all members have in common and keeps the work in proportion to the rows.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ from idresolve.operators.graph import connected_components
 
 COLLECTION = 10
 ROWS = 3
-LEADERS = 16
+LEADERS = 20
 _BLOCK = 1 << 14
 
 
@@ -87,6 +91,50 @@ def _confirm(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
         yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["u", "v"])
 
 
+def _differences(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """What sets each member ``v`` apart from its origin ``u``, and whether the two are linked.
+
+    A linked partner that is not linked to the origin shares more than ``spare`` of these shingles.
+    """
+    for batch in batches:
+        sets: list[list[np.ndarray]] = [[], []]
+        for side in (0, 1):
+            for _, _, data, offsets in texts(batch.column(2 + side)):
+                sets[side] += shingle_sets(data, offsets, size)
+        items = [np.setxor1d(a, b, assume_unique=True) for a, b in zip(*sets, strict=True)]
+        origin, own, apart = (np.array([len(x) for x in y], np.int64) for y in (*sets, items))
+        linked = 2 * 100 * apart <= (100 - percent) * (origin + own + apart)
+        spare = ((100 + percent) * apart + (100 - percent) * (origin - own)) // (2 * (100 + percent))
+        values = np.concatenate([np.zeros(0, np.uint64), *items]).view(np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(apart)), pa.int32()), pa.array(values))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array(linked), pa.array(own), pa.array(spare), lists],
+            ["u", "v", "linked", "own", "spare", "items"],
+        )
+
+
+def _pairs_by_difference(differences: DataFrame, component: DataFrame, percent: int) -> DataFrame:
+    """``(u, v)``: members of a family in different components that share enough of what sets them apart."""
+    placed = differences.join(component.select(F.col("node").alias("v"), "component"), "v", "left").select(
+        F.col("u").alias("origin"), F.col("v").alias("id"), F.coalesce("component", "v").alias("component"),
+        "linked", "own", "spare", F.size("items").alias("apart"), F.explode("items").alias("item"),
+    )
+    others = placed.where("not linked")
+    spread = others.groupBy("origin", "item").agg(F.count(F.lit(1)).alias("n"))
+    member = Window.partitionBy("id")
+    # shingles that no other text has take up no place among the shared ones
+    shared = placed.join(spread, ["origin", "item"]).where(F.col("n") > F.when(F.col("linked"), 0).otherwise(1))
+    looked_up = (
+        shared.withColumn("rank", F.row_number().over(member.orderBy("n", "item")))
+        .withColumn("shared", F.count(F.lit(1)).over(member))
+        .where("rank <= shared - spare")
+    )
+    partner = others.select("origin", "item", *[F.col(c).alias(f"{c}_2") for c in ("id", "component", "own", "apart")])
+    alike = (100 + percent) * F.abs(F.col("apart") - F.col("apart_2")) <= (100 - percent) * (F.col("own") + F.col("own_2"))
+    met = looked_up.join(partner, ["origin", "item"]).where((F.col("component") != F.col("component_2")) & alike)
+    return met.select(F.greatest("id", "id_2").alias("u"), F.least("id", "id_2").alias("v")).distinct()
+
+
 def _table_rows(classes: DataFrame) -> DataFrame:
     """``(bucket, id)`` for every table: all pairs of a left and a right partial key."""
     left, right = F.slice("keys", 1, COLLECTION), F.slice("keys", COLLECTION + 1, COLLECTION)
@@ -143,18 +191,20 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, id
     )
     check = partial(_confirm, size=size, percent=percent)
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def with_texts(pairs: DataFrame) -> DataFrame:
         left = bodies.select(F.col("id").alias("u"), F.col("text").alias("a"))
         right = bodies.select(F.col("id").alias("v"), F.col("text").alias("b"))
-        return stored(pairs.join(left, "u").join(right, "v").select("u", "v", "a", "b").mapInArrow(check, "u long, v long"))
+        return pairs.join(left, "u").join(right, "v").select("u", "v", "a", "b")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return stored(with_texts(pairs).mapInArrow(check, "u long, v long"))
 
     centre = stored(members.groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("centre")))
     central = members.join(centre, "bucket").groupBy("id").agg(F.max("centre").alias("centre"))
     compared = [stored(central.where("id != centre.id").select(F.col("centre.id").alias("u"), F.col("id").alias("v")))]
     confirmed = [links(compared[0])]
     component = stored(connected_components(confirmed[0]))
-    low, high = 1, LEADERS // 4
-    while True:
+    for low, high in ((1, LEADERS // 5), (LEADERS // 5 + 1, LEADERS)):
         placed = members.join(component.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
             "component", F.coalesce("component", "id")
         )
@@ -163,9 +213,23 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, id
         confirmed.append(links(compared[-1]))
         if not confirmed[-1].isEmpty():
             component = stored(connected_components(reduce(DataFrame.unionByName, confirmed)))
-        elif high >= LEADERS:
-            break
-        low, high = high + 1, high + LEADERS
+
+    large = matched.where(F.col("n") > LEADERS).select("bucket", "id").join(centre, "bucket")
+    ties = stored(large.where("id != centre.id").select(F.col("centre.id").alias("u"), F.col("id").alias("v")).distinct())
+    if not ties.isEmpty():
+        family = stored(connected_components(ties).select(F.col("node").alias("id"), F.col("component").alias("family")))
+        known = family.join(centrality, "id").join(component.select(F.col("node").alias("id"), "component"), "id", "left")
+        own = F.coalesce("component", "id")
+        origins = known.groupBy("family").agg(
+            F.max(F.struct("weight", "id")).alias("origin"), F.min(own).alias("low"), F.max(own).alias("high")
+        )
+        to_origin = family.join(origins.where("low != high"), "family").where("id != origin.id")
+        pairs = to_origin.select(F.col("origin.id").alias("u"), F.col("id").alias("v"))
+        schema = "u long, v long, linked boolean, own long, spare long, items array<long>"
+        differences = stored(with_texts(pairs).mapInArrow(partial(_differences, size=size, percent=percent), schema))
+        confirmed.append(differences.where("linked").select("u", "v"))
+        confirmed.append(links(stored(_pairs_by_difference(differences, component, percent))))
+        component = stored(connected_components(reduce(DataFrame.unionByName, confirmed)))
 
     of_class = classes.join(component.withColumnRenamed("node", "id"), "id", "left").select(
         *same_set, F.coalesce("component", "id").alias("component_id")

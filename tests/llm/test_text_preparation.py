@@ -99,6 +99,18 @@ def test_near_duplicates_match_brute_force(spark):
     }
 
 
+def test_few_links_in_a_large_family_are_found(spark):
+    """600 texts over one template, any two at 0.78 and so not linked, but for 20 pairs at 0.82."""
+    template = " ".join(f"t{k}" for k in range(175))
+    rows = []
+    for k in range(600):
+        pair = k // 2 if k < 40 else k
+        own = [f"p{pair}x{j}" if j < 5 else f"d{k}x{j}" for j in range(25)]
+        rows.append((k, f"{template} {' '.join(own)}"))
+    found = neardups.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), size=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k - k % 2 if k < 40 else k for k in range(600)}
+
+
 def test_language_model_counts_and_beats_unigrams(spark):
     rng = random.Random(1)
     cycle = ["red", "green", "blue", "pink"]
