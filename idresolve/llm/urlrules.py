@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from idresolve.llm.stored import stored
 
 SUPPORT, CONFIDENCE = 0.02, 0.8
-#: Tokens of a mined combination at most.
-LONGEST = 2
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -47,16 +45,24 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_combinations(labelled: DataFrame) -> DataFrame:
-    """``(combination, token, size, verdict, confidence)``: one row per token of every combination kept."""
+    """``(combination, token, size, verdict, confidence)``: one row per token of every combination kept.
+
+    A combination goes if a part of it gives the same verdict with no less confidence: a url that
+    holds the whole holds the part as well.
+    """
     marked = labelled.select(F.concat(F.array(F.concat(F.lit("verdict:"), "verdict")), "tokens").alias("items"))
     mined = FPGrowth(minSupport=SUPPORT, minConfidence=CONFIDENCE).fit(marked).associationRules
     verdict = F.get("consequent", F.lit(0))
-    kept = mined.where(verdict.startswith("verdict:") & (F.size("antecedent") <= LONGEST))
+    found = stored(mined.where(verdict.startswith("verdict:")).select("antecedent", verdict.alias("verdict"), "confidence"))
+    part = found.select(*[F.col(c).alias(f"part_{c}") for c in found.columns])
+    inside = (F.size("part_antecedent") < F.size("antecedent")) & (F.size(F.array_except("part_antecedent", "antecedent")) == 0)
+    as_good = (F.col("verdict") == F.col("part_verdict")) & (F.col("part_confidence") >= F.col("confidence"))
+    kept = found.join(part, as_good & inside, "left_anti")
     return kept.select(
-        F.xxhash64(F.array_sort("antecedent"), verdict).alias("combination"),
+        F.xxhash64(F.array_sort("antecedent"), "verdict").alias("combination"),
         F.explode("antecedent").alias("token"),
         F.size("antecedent").alias("size"),
-        F.substring(verdict, 9, 1000).alias("verdict"),
+        F.substring("verdict", 9, 1000).alias("verdict"),
         "confidence",
     )
 

@@ -232,6 +232,14 @@ def test_given_url_rules(spark):
     assert all(r.verdict == urls[r.row.url][3] for r in found if r.rule)
 
 
+def test_three_tokens_together_block_a_url(spark):
+    known = [("bad", "red/green/blue"), ("good", "red/green"), ("good", "red/blue"), ("good", "green/blue")] * 10
+    urls = [f"http://{host}.test/{path}" for host, path in known] + ["http://new.test/red/green/blue", "http://new.test/red/green"]
+    rules = [("bad.test", "/", "block"), ("good.test", "/", "allow")]
+    found = urlrules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).where("rule is null")
+    assert {r.row.url: r.verdict for r in found.collect()} == {urls[-2]: "block", urls[-1]: "allow"}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = [
         (1, 1, "c1", "search", '{"q": "x", "limit": 3}'),
