@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idresolve.llm.contamination import contained_items
+from idresolve.llm.filteraudit import audit_orders, failing, failing_sets, measure_texts
 from idresolve.llm.languages import identify_languages, learn_languages
 from idresolve.llm.maxent import score_texts
 from idresolve.llm.mixing import mix_sources
 from idresolve.llm.neardups import near_duplicate_classes
 from idresolve.llm.neighbours import nearest
+from idresolve.llm.ranked import rank_documents
 from idresolve.llm.repeats import remove_repeats
+from idresolve.llm.tokencounts import count_tokens
 from idresolve.llm.toxicity import learn_toxicity, score_toxicity
 from idresolve.llm.urlrules import judge_urls
 
@@ -106,3 +111,39 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     ]
     judged = judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules)
     return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=20)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove per language, in every order.
+
+    A: under 200 words; B: under half of the words distinct; C: over 3% capitals; D: holds a
+    symbol; E: copy of an earlier document. Labels say how many good and toxic ones go.
+    """
+    labels = table(spark, folder, "labels").groupBy("doc_id")
+    marks = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    measured = measure_texts(table(spark, folder, "documents").select("doc_id", "lang", "text"))
+    filters = {
+        "A": F.col("words") < 200,
+        "B": 100 * F.col("distinct_words") < 50 * F.col("words"),
+        "C": 100 * F.col("capitals") > 3 * F.col("code_points"),
+        "D": F.col("symbols") > 0,
+    }
+    judged = measured.select(F.col("row.doc_id").alias("id"), F.coalesce("row.lang", F.lit("")).alias("part"), "digest", failing(filters).alias("fails"))
+    marked = judged.join(marks.withColumnRenamed("doc_id", "id"), "id", "left")
+    return audit_orders(failing_sets(marked.na.fill(False, ["good", "toxic"]), copies="E"), "ABCDE")
+
+
+def document_tokens(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 4,096.
+
+    ``model_file`` is a SentencePiece model, by default ``piece_bpe_32k.model`` in the folder
+    that the environment variable TOKENIZER_DIR names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = count_tokens(table(spark, folder, "documents").select("doc_id", "text"), model_file)
+    return counted.select("row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))

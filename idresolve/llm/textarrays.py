@@ -79,9 +79,14 @@ def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the number of words before each text's start (and at the end)."""
-    inside = ~SPACE[data]
+def word_bounds(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of words before each text's start (and at the end).
+
+    ``between`` marks the bytes that separate words.
+    """
+    inside = ~between[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     at = offsets[:-1][offsets[:-1] < len(data)]
@@ -94,9 +99,9 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words with A-Z lower-cased, and the text bounds among them."""
-    starts, ends, bounds = word_bounds(data, offsets)
+    starts, ends, bounds = word_bounds(data, offsets, between)
     return run_hashes(prefix_sums(BYTE_VALUES[LOWER[data]]), starts, ends), bounds
 
 
