@@ -1,7 +1,8 @@
 """Tokens of every text under a SentencePiece vocabulary, without tokenising the texts.
 
-No piece of such a vocabulary goes on over the start of a word, so a text's tokens are
-those of its words, each with the spaces before it. Every distinct word is tokenised once,
+No piece of such a vocabulary goes on over the start of a word or from a letter to
+punctuation, so a text's tokens are those of its words, each with the spaces and
+punctuation before it. Every distinct word is tokenised once,
 and a document's count is the sum over its words. Words that make up much of the corpus
 are looked up in the task that reads the text; the others are joined.
 """
@@ -22,10 +23,12 @@ from idresolve.llm.stored import stored
 
 #: The mark that stands for a space inside pieces.
 MARK = "▁"
-WORD = re.compile(f"[ {MARK}]*[^ {MARK}\n]+|[ {MARK}]+|\n")
+#: ASCII and Latin-1 signs and digits, and general punctuation.
+SIGNS = r"!-@\[-`{-~\u00a0-\u00bf\u2010-\u2027"
+WORD = re.compile(f"[ {MARK}]*[{SIGNS}]*[^ {MARK}\n{SIGNS}]+|[ {MARK}]*[{SIGNS}]+|[ {MARK}]+|\n")
 
 #: Length of all words together that every task knows.
-KNOWN_LENGTH = 2_000_000
+KNOWN_LENGTH = 4_000_000
 
 
 def _words(text: str | None) -> Counter[str]:
@@ -36,9 +39,10 @@ def _words(text: str | None) -> Counter[str]:
 def _processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
     """The vocabulary's tokeniser; one whose pieces would join words is refused."""
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-    for piece in map(pieces.id_to_piece, range(pieces.get_piece_size())):
-        if MARK in piece.lstrip(MARK) or "\n" in piece:
-            raise ValueError(f"the piece {piece!r} joins words, so they can't be counted one by one")
+    for i in range(pieces.get_piece_size()):
+        special = pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i)
+        if not special and not WORD.fullmatch(pieces.id_to_piece(i)):
+            raise ValueError(f"the piece {pieces.id_to_piece(i)!r} joins words, so they can't be counted one by one")
     return pieces
 
 
