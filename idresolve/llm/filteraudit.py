@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idresolve.llm.stored import row_and
 from idresolve.llm.textarrays import BYTE_VALUES, SPACE, prefix_sums, run_hashes, texts
 
 BEGIN, CAPITAL, POINT, SYMBOL = 1, 2, 4, 8
@@ -112,7 +113,7 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
     rows = docs.select(F.struct(F.struct(*others).alias("row"), F.unhex(F.sha2(body, 256)).alias("digest")).alias("row"), body.alias("text"))
     counts = "words long, distinct_words long, capitals long, code_points long, symbols long"
-    measured = rows.mapInArrow(_measure, f"row {rows.schema['row'].dataType.simpleString()}, {counts}")
+    measured = rows.mapInArrow(_measure, row_and(rows, counts))
     return measured.select("row.row", "row.digest", "words", "distinct_words", "capitals", "code_points", "symbols")
 
 

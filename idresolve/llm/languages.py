@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idresolve.llm.stored import row_and
 from idresolve.llm.textarrays import LOWER, texts
 
 BUCKETS = 1 << 15
@@ -128,7 +129,7 @@ def identify_languages(docs: DataFrame, names: list[str], logp: np.ndarray, text
     """
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row")
     rows = docs.select(others, F.col(text), F.col(text).rlike(r"\p{L}") & F.lit(bool(names)))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double, languages array<string>"
+    schema = row_and(rows, "lang_pred string, score double, languages array<string>")
     if not names:
         logp = np.zeros((1, BUCKETS), np.float32)
     return rows.mapInArrow(partial(_identify, names=names or ["und"], logp=logp), schema)

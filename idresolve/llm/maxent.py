@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idresolve.llm.stored import stored
+from idresolve.llm.stored import row_and, stored
 from idresolve.llm.textarrays import BYTE_VALUES, MULTIPLIER, mix, texts, word_hashes
 
 HEAD = 1 << 17
@@ -187,12 +187,18 @@ def count_words(train: DataFrame, text: str = "text") -> DataFrame:
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
-    tokens, distinct = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
-    head = np.array([tuple(r) for r in counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()], np.int64).reshape(-1, 2 + SIGNS)
+    # all words from some frequency on, at most HEAD of them
+    step = F.floor(16 * F.log2("n"))
+    tokens, distinct, least = 0, 0, None
+    for level, n, words in sorted(counts.groupBy(step).agg(F.sum("n"), F.count(F.lit(1))).collect(), reverse=True):
+        tokens, distinct = tokens + n, distinct + words
+        least = level if distinct <= HEAD else least
+    frequent = counts.where(step >= least).collect() if least is not None else []
+    head = np.array([tuple(r) for r in frequent], np.int64).reshape(-1, 2 + SIGNS)
     words = np.ascontiguousarray(head[:, 0]).view(np.uint64)
     order = np.argsort(words)
     head = head[order]
-    return Vocabulary(words[order], head[:, 1], _classes(head[:, 1], head[:, 2:]), tokens or 0, distinct)
+    return Vocabulary(words[order], head[:, 1], _classes(head[:, 1], head[:, 2:]), tokens, distinct)
 
 
 def train_weights(train: DataFrame, vocabulary, text: str = "text") -> np.ndarray:
@@ -256,9 +262,7 @@ def score_texts(docs: DataFrame, train: DataFrame, text: str = "text") -> DataFr
     weights = context.broadcast(train_weights(train, vocabulary, text))
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
     keyed = docs.select(F.struct(F.struct(*others).alias("row"), F.xxhash64(*others, text).alias("key")).alias("row"), text)
-    schema = (
-        f"row {keyed.schema['row'].dataType.simpleString()}, n_tokens long, n_known long, base double, score double, others array<long>"
-    )
+    schema = row_and(keyed, "n_tokens long, n_known long, base double, score double, others array<long>")
     scored = stored(keyed.mapInArrow(partial(_score, vocabulary=vocabulary, weights=weights), schema))
     # counts of the words outside the head; averages, so that repeated rows do not add up
     rare = scored.select("row.key", F.explode("others").alias("word")).join(counts.select("word", "n"), "word", "left")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idresolve.llm.stored import stored
+from idresolve.llm.stored import row_and, stored
 from idresolve.operators.ordering import with_position
 
 MOST_COPIES = 3
@@ -68,8 +68,8 @@ def balanced_rates(cells: DataFrame, targets: dict[str, DataFrame], tolerance: f
             now = now.join(gap, F.col(column).eqNullSafe(F.col("value")), "left")
             now = stored(now.withColumn("log_rate", F.col("log_rate") + change).drop("value", "gap"))
         if worst < tolerance:
-            break
-    return now.withColumn("rate", F.exp("log_rate")).drop("log_rate")
+            return now.withColumn("rate", F.exp("log_rate")).drop("log_rate")
+    raise ValueError(f"no rates meet these targets: still off by {worst:.2%} after {step + 1} steps")
 
 
 def _round_rates(group: pa.Table) -> pa.Table:
@@ -83,14 +83,15 @@ def _round_rates(group: pa.Table) -> pa.Table:
     return group.select(["row", "size", "source_size", "target"]).append_column("copies", pa.array(copies))
 
 
-def mix_sources(docs: DataFrame, text: str = "text", source: str = "source") -> DataFrame:
+def mix_sources(docs: DataFrame, size: Column | None = None, source: str = "source") -> DataFrame:
     """``row`` (a struct of all input columns), ``size``, ``source_size``, ``target`` and ``copies`` (0 to 3).
 
-    Sizes count words. Null texts have size 0; texts without words enter once and weigh
-    nothing. A null source is a source of its own, after all others. The same input
+    ``size`` is by default the number of words of the column ``text``. Where only keys and sizes
+    are passed, no text is moved. Null texts have size 0; texts without words enter once and
+    weigh nothing. A null source is a source of its own, after all others. The same input
     gives the same copies, whatever its order.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), (word_count(F.col("text")) if size is None else size).alias("size"))
     totals = stored(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n")))
     targets = capped_targets(totals.select("source", "source_size"))
     rates = balanced_rates(
@@ -101,5 +102,5 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source") ->
     plan = stored(plan.withColumnRenamed("source", "of"))
     tied = rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("tie", F.xxhash64("row"))
     grouped = tied.withColumn("part", F.pmod("tie", F.ceil(F.col("n") / GROUP)))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, size long, source_size long, target double, copies long"
+    schema = row_and(rows, "size long, source_size long, target double, copies long")
     return grouped.drop("of", "n").groupBy("source", "part").applyInArrow(_round_rates, schema)

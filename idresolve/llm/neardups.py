@@ -18,8 +18,10 @@ Larger buckets that share members form a family, and its most central text is th
 What sets a member apart from the origin is the symmetric difference of their sets. Two
 linked members, of which one is not linked to the origin, always share some of it, so a
 join on these shingles finds every link left in the family. How many must be shared
-follows from the sizes; that many of the most common ones need no lookup, which leaves out
-what nearly all members have in common and keeps the work in proportion to the rows.
+follows from the sizes. With the shingles of all members in one order, rarest first, two
+linked members meet in the first one they share; that many of the most common ones need no
+lookup, and a meeting counts only if enough shingles follow on both sides. This leaves
+out what nearly all members have in common, and few pairs are compared in vain.
 """
 
 from __future__ import annotations
@@ -119,20 +121,24 @@ def _pairs_by_difference(differences: DataFrame, component: DataFrame, percent:
         F.col("u").alias("origin"), F.col("v").alias("id"), F.coalesce("component", "v").alias("component"),
         "linked", "own", "spare", F.size("items").alias("apart"), F.explode("items").alias("item"),
     )
-    others = placed.where("not linked")
-    spread = others.groupBy("origin", "item").agg(F.count(F.lit(1)).alias("n"))
-    member = Window.partitionBy("id")
     # shingles that no other text has take up no place among the shared ones
-    shared = placed.join(spread, ["origin", "item"]).where(F.col("n") > F.when(F.col("linked"), 0).otherwise(1))
-    looked_up = (
-        shared.withColumn("rank", F.row_number().over(member.orderBy("n", "item")))
-        .withColumn("shared", F.count(F.lit(1)).over(member))
-        .where("rank <= shared - spare")
+    spread = placed.groupBy("origin", "item").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    member = Window.partitionBy("id")
+    looked_up = stored(
+        placed.join(spread, ["origin", "item"])
+        .withColumn("rank", F.row_number().over(member.orderBy("n", "item")))
+        .withColumn("following", F.count(F.lit(1)).over(member) - F.col("rank"))
+        .where("following >= spare")
+        .drop("n", "rank", "spare")
     )
-    partner = others.select("origin", "item", *[F.col(c).alias(f"{c}_2") for c in ("id", "component", "own", "apart")])
-    alike = (100 + percent) * F.abs(F.col("apart") - F.col("apart_2")) <= (100 - percent) * (F.col("own") + F.col("own_2"))
-    met = looked_up.join(partner, ["origin", "item"]).where((F.col("component") != F.col("component_2")) & alike)
-    return met.select(F.greatest("id", "id_2").alias("u"), F.least("id", "id_2").alias("v")).distinct()
+    partner = looked_up.select("origin", "item", *[F.col(c).alias(f"{c}_2") for c in ("id", "component", "linked", "own", "apart", "following")])
+    sizes, apart = F.col("own") + F.col("own_2"), F.col("apart") + F.col("apart_2")
+    alike = (100 + percent) * F.abs(F.col("apart") - F.col("apart_2")) <= (100 - percent) * sizes
+    most = 1 + F.least("following", "following_2")
+    enough = 2 * (100 + percent) * most >= (100 + percent) * apart - (100 - percent) * sizes
+    open_pair = (F.col("id") > F.col("id_2")) & (F.col("component") != F.col("component_2")) & ~(F.col("linked") & F.col("linked_2"))
+    met = looked_up.join(partner, ["origin", "item"]).where(open_pair & alike & enough)
+    return met.select(F.col("id").alias("u"), F.col("id_2").alias("v")).distinct()
 
 
 def _table_rows(classes: DataFrame) -> DataFrame:
@@ -194,7 +200,8 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, id
     def with_texts(pairs: DataFrame) -> DataFrame:
         left = bodies.select(F.col("id").alias("u"), F.col("text").alias("a"))
         right = bodies.select(F.col("id").alias("v"), F.col("text").alias("b"))
-        return pairs.join(left, "u").join(right, "v").select("u", "v", "a", "b")
+        # many members share a centre: this order moves its text once, not with each of them
+        return pairs.join(right, "v").join(left, "u").select("u", "v", "a", "b")
 
     def links(pairs: DataFrame) -> DataFrame:
         return stored(with_texts(pairs).mapInArrow(check, "u long, v long"))

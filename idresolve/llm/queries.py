@@ -11,7 +11,7 @@ from idresolve.llm.contamination import contained_items
 from idresolve.llm.filteraudit import audit_orders, failing, failing_sets, measure_texts
 from idresolve.llm.languages import identify_languages, learn_languages
 from idresolve.llm.maxent import score_texts
-from idresolve.llm.mixing import mix_sources
+from idresolve.llm.mixing import mix_sources, word_count
 from idresolve.llm.neardups import near_duplicate_classes
 from idresolve.llm.neighbours import nearest
 from idresolve.llm.ranked import rank_documents
@@ -84,7 +84,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix with weighted sources takes."""
-    mixed = mix_sources(table(spark, folder, "documents").select("doc_id", "source", "text"))
+    sizes = table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    mixed = mix_sources(sizes, F.col("size"))
     return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

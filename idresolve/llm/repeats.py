@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idresolve.llm.stored import stored
+from idresolve.llm.stored import row_and, stored
 from idresolve.llm.textarrays import BYTE_VALUES, LOWER, prefix_sums, run_hashes, texts, word_bounds
 
 #: A row without a digit is settled: its windows are repeated inside their own run.
@@ -226,6 +226,6 @@ def remove_repeats(docs: DataFrame, threshold: int, unit: str = "byte", text: st
     )
     windows = repeated_windows(keyed.select("doc", "text"), threshold, unit)
     runs = windows.groupBy("doc").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
-    schema = f"row {keyed.schema['row'].dataType.simpleString()}, kept binary, n_removed long, n_spans long"
+    schema = row_and(keyed, "kept binary, n_removed long, n_spans long")
     joined = keyed.join(runs, "doc", "left").select("row", "text", "runs")
     return joined.mapInArrow(partial(_remove, threshold=threshold, unit=unit), schema)

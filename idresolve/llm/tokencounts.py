@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idresolve.llm.stored import stored
+from idresolve.llm.stored import row_and, stored
 
 #: The mark that stands for a space inside pieces.
 MARK = "▁"
@@ -79,7 +79,7 @@ def _per_text(batches: Iterator[pa.RecordBatch], known: dict[str, int]) -> Itera
             others.append(rest)
         kind = pa.map_(pa.string(), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:3], pa.array(sums, pa.int64()), pa.array(others, kind)], ["key", "row", "n_bytes", "known", "others"]
+            [*batch.columns[:3], pa.array(sums, pa.int64()), pa.array(others, kind)], ["row", "key", "n_bytes", "known", "others"]
         )
 
 
@@ -104,8 +104,8 @@ def count_tokens(docs: DataFrame, model_file: str, text: str = "text", known_len
 
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
     length = F.coalesce(F.octet_length(body), F.lit(0)).cast("long")
-    numbered = docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*others).alias("row"), length, body)
-    schema = f"key long, row {numbered.schema['row'].dataType.simpleString()}, n_bytes long, known long, others map<string,long>"
+    numbered = docs.select(F.struct(*others).alias("row"), F.monotonically_increasing_id().alias("key"), length, body)
+    schema = row_and(numbered, "key long, n_bytes long, known long, others map<string,long>")
     # stored, so the numbers stay the same from here on
     texts = stored(numbered.mapInArrow(partial(_per_text, known=known), schema))
     rare = (

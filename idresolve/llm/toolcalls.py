@@ -1,7 +1,7 @@
 """Tool calls of conversations, linked to their results and written as canonical JSON.
 
 Calls and results meet in a join on conversation and call id. A call may use the result of
-another by writing ``$`` and its id in its arguments, so calls are ordered in levels: those
+another by giving ``$`` and its id as the value of an argument, so calls are ordered in levels: those
 of level 0 use none, the others come one level after the last they use. Arguments are
 checked against the tool's parameters. Only built-in expressions are used, and every call
 stays a row of its own, so no conversation is gathered in one place.
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from idresolve.llm.stored import stored
 
 KEY = ["conv_id", "call_id"]
+#: A value that stands for another call's result. It is the whole value, so "costs $20" is none.
+REFERENCE = r"\$([A-Za-z0-9_-]+)"
 #: Types that a parameter may declare, and how Spark names the types of parsed JSON values.
 TYPES = {"integer": "^BIGINT$", "number": "^(BIGINT|DECIMAL.*|DOUBLE|FLOAT)$", "string": "^STRING$", "boolean": "^BOOLEAN$"}
 
@@ -26,7 +28,7 @@ def call_levels(calls: DataFrame) -> DataFrame:
 
     Calls in a circle, or behind one, get no row, nor do those that use a missing call.
     """
-    used = F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(r"\$([A-Za-z0-9_-]+)"), F.lit(1))
+    used = F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(rf'(?<!\\)"{REFERENCE}"(?!\s*:)'), F.lit(1))
     waiting = stored(calls.select(*KEY, F.explode_outer(F.array_distinct(used)).alias("uses")))
     levels = [stored(waiting.where("uses is null").select(*KEY, F.lit(0).alias("level")).distinct())]
     waiting = waiting.where("uses is not null")
@@ -48,7 +50,7 @@ def _problems() -> Column:
         name, kind = p["parameter"], F.element_at("kinds", p["parameter"])
         # a reference to another result may stand for a value of any type
         typed = reduce(lambda rest, t: F.when(p["type"] == t, kind.rlike(TYPES[t])).otherwise(rest), TYPES, F.lit(True))
-        refers = F.coalesce(F.element_at("values", name).startswith("$"), F.lit(False))
+        refers = F.coalesce(F.element_at("values", name).rlike(rf"\A{REFERENCE}\z"), F.lit(False))
         absent = kind.isNull() | (kind == "VOID")
         return F.when(absent & p["required"], F.concat(F.lit("missing "), name)).when(
             ~absent & ~typed & ~refers, F.concat(name, F.lit(" is not of type "), p["type"])
@@ -78,7 +80,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     calls = stored(first(calls, "name", "arguments").select(*KEY, "first.*"))
     answers = first(results, "text").select(*KEY, F.col("first.text").alias("result"), F.lit(True).alias("answered"))
     known = tools.groupBy("name").agg(F.array_sort(F.collect_list(F.struct("parameter", "type", "required"))).alias("parameters"))
-    object_only = F.when(F.ltrim("arguments").startswith("{"), F.try_parse_json("arguments"))
+    value = F.try_parse_json("arguments")
+    object_only = F.when(F.schema_of_variant(value).startswith("OBJECT"), value)
     linked = (
         calls.join(answers, KEY, "left")
         .join(call_levels(calls), KEY, "left")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idresolve.llm.stored import row_and
 from idresolve.llm.textarrays import BYTE_VALUES, LOWER, SPACE, mix, prefix_sums, run_hashes, texts
 
 BITS = 22
@@ -210,6 +211,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ma
     Null texts and texts without words score 0. Repeated rows get equal results.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(text))
-    spread = f"row {rows.schema['row'].dataType.simpleString()}, score double, spans array<struct<start: bigint, end: bigint>>"
+    spread = row_and(rows, "score double, spans array<struct<start: bigint, end: bigint>>")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return rows.mapInArrow(partial(_score, shared=shared, mark=mark), spread)

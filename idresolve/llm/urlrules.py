@@ -44,20 +44,42 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda w: w != ""))
 
 
+def companions(labelled: DataFrame) -> dict[str, str]:
+    """Tokens that only occur together in the labelled urls, each with the first of its group.
+
+    Only tokens frequent enough to be mined count, of which there are at most
+    1 / SUPPORT for every token of an average url.
+    """
+    rows = labelled.select(F.xxhash64("tokens", "verdict").alias("of"), F.explode("tokens").alias("token"))
+    places = [F.count(F.lit(1)).alias("n"), F.sum(F.col("of").bitwiseAND(0xFFFFFFFF)), F.bit_xor("of")]
+    groups = rows.groupBy("token").agg(*places).where(F.col("n") >= F.lit(SUPPORT * labelled.count()))
+    alike = groups.groupBy(*groups.columns[1:]).agg(F.sort_array(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1)
+    return {token: row.tokens[0] for row in alike.select("tokens").collect() for token in row.tokens[1:]}
+
+
+def merged(tokens: Column, groups: dict[str, str]) -> Column:
+    """``tokens`` with one token for each group that always occurs together."""
+    if not groups:
+        return tokens
+    names = F.create_map(*[F.lit(x) for pair in groups.items() for x in pair])
+    return F.array_distinct(F.transform(tokens, lambda t: F.coalesce(F.try_element_at(names, t), t)))
+
+
 def mine_combinations(labelled: DataFrame) -> DataFrame:
     """``(combination, token, size, verdict, confidence)``: one row per token of every combination kept.
 
-    A combination goes if a part of it gives the same verdict with no less confidence: a url that
-    holds the whole holds the part as well.
+    A combination goes if, less one token, it gives the same verdict with no less confidence: a
+    url that holds the whole holds the part as well.
     """
     marked = labelled.select(F.concat(F.array(F.concat(F.lit("verdict:"), "verdict")), "tokens").alias("items"))
     mined = FPGrowth(minSupport=SUPPORT, minConfidence=CONFIDENCE).fit(marked).associationRules
     verdict = F.get("consequent", F.lit(0))
     found = stored(mined.where(verdict.startswith("verdict:")).select("antecedent", verdict.alias("verdict"), "confidence"))
-    part = found.select(*[F.col(c).alias(f"part_{c}") for c in found.columns])
-    inside = (F.size("part_antecedent") < F.size("antecedent")) & (F.size(F.array_except("part_antecedent", "antecedent")) == 0)
-    as_good = (F.col("verdict") == F.col("part_verdict")) & (F.col("part_confidence") >= F.col("confidence"))
-    kept = found.join(part, as_good & inside, "left_anti")
+    whole = F.array_sort("antecedent")
+    parts = F.transform("antecedent", lambda token: F.array_remove(whole, token))
+    shorter = found.select(whole.alias("part"), "verdict", F.col("confidence").alias("part_confidence"))
+    as_good = found.select("antecedent", "verdict", "confidence", F.explode(parts).alias("part")).join(shorter, ["part", "verdict"])
+    kept = found.join(as_good.where("part_confidence >= confidence"), ["antecedent", "verdict"], "left_anti")
     return kept.select(
         F.xxhash64(F.array_sort("antecedent"), "verdict").alias("combination"),
         F.explode("antecedent").alias("token"),
@@ -78,9 +100,10 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], url: str = "
     parted = pages.select(F.struct("*").alias("row"), F.col(url).alias("url"), host(F.col(url)).alias("host"), path(F.col(url)).alias("path"))
     ruled = parted.withColumn("given", _given(rules))
     known = ruled.where("given is not null").select(F.col("given.verdict").alias("verdict"), url_tokens(F.col("url")).alias("tokens"))
-    index = stored(mine_combinations(known))
+    groups = companions(known)
+    index = stored(mine_combinations(known.withColumn("tokens", merged(F.col("tokens"), groups))))
     tokens = ruled.where("given is null and url is not null").select("url").distinct()
-    held = tokens.select("url", F.explode(url_tokens(F.col("url"))).alias("token")).join(index, "token")
+    held = tokens.select("url", F.explode(merged(url_tokens(F.col("url")), groups)).alias("token")).join(index, "token")
     full = held.groupBy("url", "combination", "size", "verdict", "confidence").agg(F.count(F.lit(1)).alias("n")).where("n = size")
     best = full.groupBy("url").agg(F.max(F.struct("confidence", "size", "verdict")).alias("mined"))
     joined = ruled.join(best, "url", "left")

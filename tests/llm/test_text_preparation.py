@@ -191,7 +191,7 @@ def test_mix_meets_targets_and_caps(spark):
         assert 0 <= r.copies <= 3 and r.size == len(words(r.row.text))
     assert target["0tiny"] == 3 * size["0tiny"]
     rest = sum(size.values()) - target["0tiny"]
-    assert [target[s] for s in ("a", "b", "c", None)] == pytest.approx([rest * w / 10 for w in (2, 1, 5, 2)], rel=0.7)
+    assert [target[s] for s in ("a", "b", "c", None)] == pytest.approx([rest * w / 10 for w in (2, 1, 5, 2)], rel=1e-6)
     assert sum(target.values()) == pytest.approx(sum(size.values()))
     assert all(abs(taken[s] - target[s]) <= 0.02 * target[s] + 2 for s in target if target[s] < 3 * size[s])
 
@@ -286,3 +286,30 @@ def test_odd_and_empty_tables(spark, odd_docs):
         assert urlrules.judge_urls(docs, [("com", "/", "allow")], url="text").count() == n
     none = odd_docs.limit(0)
     assert contained_items(odd_docs, none.select("doc_id", "text").withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_sentences_with_dollars_and_json_after_a_line_break(spark):
+    calls = [
+        (1, 0, "a", "note", '{"text": "costs $20 here"}'),
+        (1, 1, "b", "note", '\n\t{"text": "x"}'),
+        (1, 2, "c", "note", '{"text" : "$b", "$a": 1}'),
+        (1, 3, "d", "note", '[{"text": "x"}]'),
+    ]
+    results = [(1, k + 4, c[2], "done") for k, c in enumerate(calls)]
+    found = toolcalls.link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string"),
+        spark.createDataFrame(results, "conv_id long, turn long, call_id string, text string"),
+        spark.createDataFrame([("note", "text", "string", True)], "name string, parameter string, type string, required boolean"),
+    )
+    assert {r.call_id: (r.level, r.problems) for r in found.collect()} == {
+        "a": (0, []), "b": (0, []), "c": (1, ["unknown argument $a"]), "d": (0, ["arguments are not a JSON object"]),
+    }
+
+
+def test_urls_that_share_many_tokens_are_judged_in_time(spark):
+    shared = "&".join(f"{a}{b}=on" for a in "klmno" for b in "wxyz")
+    urls = [f"https://{'good' if k % 2 else 'bad'}.org/{'fine' if k % 2 else 'poor'}/p?{shared}" for k in range(101)]
+    pages = spark.createDataFrame([(k, u) for k, u in enumerate([*urls, f"https://new.net/poor?{shared}", "https://new.net/fine"])], "page_id long, url string")
+    rules = [("good.org", "/", "allow"), ("bad.org", "/", "block")]
+    found = {r.row.page_id: r.verdict for r in urlrules.judge_urls(pages, rules).collect()}
+    assert (found[101], found[102]) == ("block", "allow")
