@@ -19,7 +19,6 @@ from idresolve.functions.patterns import (
 # Java's ``$`` also matches before a final line feed, so the patterns are
 # anchored with ``\A`` and ``\z`` to match the whole value and nothing less.
 _ID_FULL = rf"\A(?:{ID_PATTERN})\z"
-_GUID_FULL = rf"\A(?:{GUID_PATTERN})\z"
 
 _SPACE_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in SURROUNDING_SPACE) + "]"
 _STRIP_PATTERN = rf"\A{_SPACE_CLASS}+|{_SPACE_CLASS}+\z"
@@ -51,17 +50,20 @@ def is_digits(line: Column | str) -> Column:
     return F.coalesce(_col(line).rlike(_ID_FULL), F.lit(False))
 
 
-def is_guid(line: Column | str) -> Column:
-    """True when the whole value has one of the two guid shapes."""
-    return F.coalesce(_col(line).rlike(_GUID_FULL), F.lit(False))
+def is_guid(line: Column | str, pattern: str = GUID_PATTERN) -> Column:
+    """True when the whole value has a guid's shape, by default one of the two usual ones."""
+    return F.coalesce(_col(line).rlike(rf"\A(?:{pattern})\z"), F.lit(False))
 
 
-def line_kind(line: Column | str) -> Column:
-    """Classify a line as ``id``, ``guid`` or ``slug`` (anything else, malformed guids included)."""
+def line_kind(line: Column | str, guid_pattern: str = GUID_PATTERN) -> Column:
+    """Classify a line as ``id``, ``guid`` or ``slug`` (anything else, malformed guids included).
+
+    ``guid_pattern`` is the regular expression that a whole guid matches, for catalogs with other rules.
+    """
     line = _col(line)
     return (
         F.when(is_digits(line), F.lit("id"))
-        .when(is_guid(line), F.lit("guid"))
+        .when(is_guid(line, guid_pattern), F.lit("guid"))
         .otherwise(F.lit("slug"))
     )
 

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idresolve.functions.expressions import is_nonblank, line_kind
-from idresolve.functions.patterns import DEFAULT_KIND, DETECT_PREFERENCE, KINDS
+from idresolve.functions.patterns import DEFAULT_KIND, DETECT_PREFERENCE, GUID_PATTERN, KINDS
 
 
-def partition(lines: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+def partition(lines: DataFrame, keep: Sequence[str] | None = None, guid_pattern: str = GUID_PATTERN) -> DataFrame:
     """Lines with their ``kind``; ``keep`` limits the result to those kinds (``None`` keeps all)."""
-    out = lines.withColumn("kind", line_kind("line"))
+    out = lines.withColumn("kind", line_kind("line", guid_pattern))
     if keep is not None:
         out = out.where(F.col("kind").isin(*keep))
     return out

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idresolve.functions.expressions import is_live, line_kind, lookup_key
-from idresolve.functions.patterns import KINDS
+from idresolve.functions.patterns import KINDS, TOMBSTONE_PREFIX
 from idresolve.operators.catalog import addon_keys
 from idresolve.sources.tables import Catalog
 
@@ -43,6 +43,7 @@ FEATURES = [
     "f_first_brace",
     "f_last_brace",
     "f_first_at",
+    "f_taken_over",
 ]
 
 
@@ -77,18 +78,20 @@ def with_features(lines: DataFrame, column: str = "line") -> DataFrame:
         line.startswith("{").cast("double").alias("f_first_brace"),
         line.endswith("}").cast("double").alias("f_last_brace"),
         line.startswith("@").cast("double").alias("f_first_at"),
+        line.startswith(TOMBSTONE_PREFIX).cast("double").alias("f_taken_over"),
     )
 
 
-def labelled_lines(lists: DataFrame, lines: DataFrame, cat: Catalog) -> DataFrame:
+def labelled_lines(lists: DataFrame, lines: DataFrame, cat: Catalog, live_only: bool = True) -> DataFrame:
     """``(list_id, line_no, line, kind)`` for lines whose kind is certain.
 
     A line counts when its list declares ``id``, ``guid`` or ``slug`` and the
-    line names an existing add-on when read as that kind.
+    line names an existing add-on when read as that kind, by default a live one.
     """
     declared = lists.where(F.col("kind").isin(*KINDS)).select("list_id", "kind")
     keyed = lines.join(declared, "list_id").withColumn("key", lookup_key(F.col("kind"), "line"))
-    index = addon_keys(cat.addons.where(is_live("guid")), KINDS).select("kind", "key")
+    addons = cat.addons.where(is_live("guid")) if live_only else cat.addons
+    index = addon_keys(addons, KINDS).select("kind", "key")
     return keyed.join(index, ["kind", "key"], "left_semi").select("list_id", "line_no", "line", "kind")
 
 

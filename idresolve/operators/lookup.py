@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idresolve.functions.expressions import is_nonblank
-from idresolve.functions.patterns import INPUT_KINDS, KINDS, OUTPUT_COLUMNS
+from idresolve.functions.patterns import GUID_PATTERN, INPUT_KINDS, KINDS, OUTPUT_COLUMNS
 from idresolve.operators import classify, export, resolve
+from idresolve.operators.catalog import webext_addon_ids
+from idresolve.operators.forgiving import forgiving_matches
 from idresolve.operators.lines import line_keys
 from idresolve.sources.tables import Catalog
 
@@ -65,6 +67,7 @@ def lookup(
     columns: Sequence[str] = OUTPUT_COLUMNS,
     expand: bool = False,
     webext: bool = False,
+    forgiving: bool = False,
 ) -> DataFrame:
     """Resolve the lines of one list and return the requested columns.
 
@@ -72,12 +75,19 @@ def lookup(
       hop; ``webext`` filters the returned add-ons;
     * ``columns == ["user_id"]`` without ``expand``: every author of the named
       add-ons, one row per authorship (``webext`` has no effect);
-    * otherwise: the named live add-ons with their primary author.
+    * otherwise: the named live add-ons with their primary author; with ``forgiving``,
+      case, surrounding white space and the form of accents don't count.
 
     Repeated and blank lines change nothing; no lines give an empty result.
     """
     columns = check_settings(kind, columns)
+    if forgiving and (expand or columns == ["user_id"]):
+        raise ValueError("only a plain lookup can be forgiving")
     keys, kinds = _keys(lines, kind)
+    if forgiving:
+        rows = resolve.rows_from_matches(forgiving_matches(keys.select("kind", "line"), cat, ()).drop("line").distinct())
+        rows = rows.join(webext_addon_ids(cat), "id", "left_semi") if webext else rows
+        return rows.select(*columns)
     if expand:
         rows = resolve.expand(keys, cat, kinds=kinds, webext_only=webext)
         return rows.select(*output_columns(columns, True))
@@ -91,13 +101,16 @@ def lookup_text(rows: DataFrame) -> DataFrame:
     return export.text_lines(rows, rows.columns)
 
 
-def partition_list(lines: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """Non-empty lines with their kind, optionally only the kinds in ``keep``."""
+def partition_list(lines: DataFrame, keep: Sequence[str] | None = None, guid_pattern: str = GUID_PATTERN) -> DataFrame:
+    """Non-empty lines with their kind, optionally only the kinds in ``keep``.
+
+    ``guid_pattern`` is the regular expression that a whole guid matches.
+    """
     if keep is not None:
         bad = [k for k in keep if k not in KINDS]
         if bad:
             raise ValueError(f"unknown kinds {bad}; expected some of {', '.join(KINDS)}")
-    return classify.partition(lines.where(is_nonblank("line")), keep)
+    return classify.partition(lines.where(is_nonblank("line")), keep, guid_pattern)
 
 
 def sections(parts: DataFrame) -> DataFrame:

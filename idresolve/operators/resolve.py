@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from idresolve.functions.expressions import is_live
 from idresolve.operators.catalog import addon_keys, primary_author, webext_addon_ids
+from idresolve.operators.heavy import join_split
 from idresolve.sources.tables import Catalog
 
 ADDON_KINDS = ("id", "guid", "slug")
@@ -93,7 +94,7 @@ def convert_matches(
             F.col("user_id").cast("string").alias("key"), F.col("addon_id").alias("id"), "user_id"
         )
         live = cat.addons.where(is_live("guid")).select("id", "guid", "slug")
-        by_user = wanted.where(F.col("kind") == "user_id").join(firsts, "key").join(live, "id")
+        by_user = join_split(firsts, wanted.where(F.col("kind") == "user_id"), "key").join(live, "id")
         parts.append(by_user.select(*group, "kind", "key", *RESULT_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
@@ -160,7 +161,7 @@ def authors(
         parts.append(au.join(named, "addon_id").select(*group, "user_id"))
     if "user_id" in kinds:
         users = named_users(keys, group)
-        parts.append(au.join(users, "user_id").select(*group, "user_id"))
+        parts.append(join_split(au, users, "user_id").select(*group, "user_id"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -206,8 +207,8 @@ def expand(
     Exactly one hop: seeds, their authors, those authors' add-ons. ``user_id``
     is the smallest seed user among the add-on's authors. The WebExtension test
     applies to the returned add-ons, not to the seeds; an authorless seed gives
-    nothing. The authorship table is semi-joined on users, never self-joined,
-    so the work stays linear in it even for prolific authors.
+    nothing. The authorship table is joined on users, never self-joined, so the
+    work stays linear in it, and a prolific author's rows are split over tasks.
     """
     users = seed_users(keys, cat, group, kinds)
     return expand_from_users(users, cat, group, webext_only)
@@ -221,8 +222,7 @@ def expand_from_users(
 ) -> DataFrame:
     """Live add-ons authored by ``group + (user_id)`` seed users, with the smallest linking user."""
     reached = (
-        cat.addons_users.select(F.col("addon_id").alias("id"), "user_id")
-        .join(users, "user_id")
+        join_split(cat.addons_users.select(F.col("addon_id").alias("id"), "user_id"), users, "user_id")
         .groupBy(*group, "id")
         .agg(F.min("user_id").alias("user_id"))
     )

@@ -267,14 +267,14 @@ def export_fields(inp: ListInputs) -> DataFrame:
 
 def export_rows(inp: ListInputs) -> DataFrame:
     """``(list_id, is_header, text)``: each valid convert list's results as printed text."""
-    none = {"id": "bigint", "guid": "string", "slug": "string"}
-    auth = author_rows(inp).select("list_id", *[F.lit(None).cast(t).alias(c) for c, t in none.items()], "user_id")
-    rows = (
-        convert_rows(inp)
-        .unionByName(auth)
-        .unionByName(expand_rows(inp))
-        .join(export_fields(inp), "list_id")
-    )
+    rows = convert_rows(inp).unionByName(expand_rows(inp)).unionByName(author_rows(inp), allowMissingColumns=True)
+    return printed_rows(inp, rows)
+
+
+def printed_rows(inp: ListInputs, rows: DataFrame) -> DataFrame:
+    """``(list_id, is_header, text)`` for the result ``rows`` of any lookup lists."""
+    missing = {c: F.lit(None) for c in resolve.RESULT_COLUMNS if c not in rows.columns}
+    rows = rows.withColumns(missing).join(export_fields(inp), "list_id")
     values = {c: F.col(c) for c in resolve.RESULT_COLUMNS}
     body = rows.select("list_id", F.lit(False).alias("is_header"), export.render_line_by_names(F.col("_fields"), values).alias("text"))
     headers = (
@@ -334,9 +334,9 @@ def run_lookup_job(spark: SparkSession, folder: str, out: str, which: str = "con
     paths = {name: os.path.join(out, name) for name in ("quarantine", "rows", "text", "shortfall")}
     inp.quarantine().write.parquet(paths["quarantine"])
     write_keyed(rows, paths["rows"], key)
-    text = export_rows(inp).join(lists.select("list_id"), "list_id", "left_semi")
-    export.write_text(text, paths["text"], partition_by=["list_id"])
-    list_shortfall(inp, rows, lists).write.parquet(paths["shortfall"])
+    written = spark.read.parquet(paths["rows"])
+    export.write_text(printed_rows(inp, written), paths["text"], partition_by=["list_id"])
+    list_shortfall(inp, written, lists).write.parquet(paths["shortfall"])
     return paths
 
 

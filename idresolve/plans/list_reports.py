@@ -7,6 +7,9 @@ deduplication of repeated deliveries.
 
 from __future__ import annotations
 
+import os
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -175,16 +178,43 @@ def learned_kind_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return learn.evaluate(model, held_out)
 
 
+def _auto_kind_model(spark: SparkSession, folder: str) -> tuple[PipelineModel | None, DataFrame, DataFrame]:
+    """A classifier of four fifths of the example values, the other fifth, and the lines of the auto lists."""
+    lists = audit.list_problems(load_lists(spark, folder)).where((F.col("command") == "convert") & F.col("reason").isNull())
+    lines = _lines(spark, folder)
+    examples = learn.labelled_lines(lists, lines, load_catalog(spark, folder), live_only=False).select("line", "kind").distinct()
+    train_rows, held_out = learn.split(examples)
+    auto = lines.join(lists.where("kind = 'auto'").select("list_id"), "list_id", "left_semi").select("list_id", "line_no", "line")
+    return (None if train_rows.isEmpty() else learn.train(train_rows)), held_out, auto
+
+
+def _with_kind(model: PipelineModel | None, lines: DataFrame) -> DataFrame:
+    if model is None:
+        return lines.withColumn("kind", line_kind("line"))
+    return learn.predict(model, lines).withColumnRenamed("predicted", "kind")
+
+
 def learned_auto_kinds(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the valid auto lists with the kind that the learned classifier reads it as.
 
     The classifier learns from the distinct values of valid lists that declare a
-    kind. With nothing to learn from, lines get their kind by the fixed rules.
+    kind and that name an add-on, taken over or not. With nothing to learn from,
+    lines get their kind by the fixed rules.
     """
-    lists = audit.list_problems(load_lists(spark, folder)).where((F.col("command") == "convert") & F.col("reason").isNull())
-    lines = _lines(spark, folder)
-    examples = learn.labelled_lines(lists, lines, load_catalog(spark, folder)).select("line", "kind").distinct()
-    auto = lines.join(lists.where("kind = 'auto'").select("list_id"), "list_id", "left_semi").select("list_id", "line_no", "line")
-    if examples.isEmpty():
-        return auto.withColumn("kind", line_kind("line"))
-    return learn.predict(learn.train(examples), auto).withColumnRenamed("predicted", "kind")
+    model, _, auto = _auto_kind_model(spark, folder)
+    return _with_kind(model, auto)
+
+
+def run_learned_auto_kinds(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """Write the labelled lines, the model that labelled them and its accuracy on held-out values.
+
+    Lists that arrive later can be labelled with the saved model: load it with
+    ``PipelineModel.load`` and pass it to ``learn.predict``.
+    """
+    paths = {name: os.path.join(out, name) for name in ("lines", "model", "accuracy")}
+    model, held_out, auto = _auto_kind_model(spark, folder)
+    _with_kind(model, auto).write.parquet(paths["lines"])
+    if model is not None:
+        model.save(paths["model"])
+        learn.evaluate(model, held_out).write.parquet(paths["accuracy"])
+    return paths

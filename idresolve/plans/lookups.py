@@ -10,9 +10,11 @@ on which non-empty values occur, so the lines are reduced to distinct values
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from idresolve.functions.expressions import is_live
 from idresolve.operators import audit, classify, resolve
-from idresolve.operators.catalog import live_addons
+from idresolve.operators.catalog import live_addons, primary_author
 from idresolve.operators.lines import distinct_values, line_keys, nonblank_lines
 from idresolve.sources.tables import load_catalog, load_lines
 
@@ -80,9 +82,12 @@ def convert_auto(spark: SparkSession, folder: str) -> DataFrame:
     cat = load_catalog(spark, folder)
     lines = load_lines(spark, folder)
     kind = classify.detect_kind(nonblank_lines(lines)).scalar()
-    keys = line_keys(distinct_values(lines).withColumn("kind", kind), None)
-    out = resolve.convert(keys, cat, kinds=["id", "guid", "slug"])
-    return out.withColumn("kind", kind)
+    keys = line_keys(distinct_values(lines).withColumn("kind", kind), None).where("key is not null").select("key").distinct()
+    # only the detected kind's column is a key, so every add-on meets the lines once
+    own_key = F.when(kind == "id", F.col("id").cast("string")).when(kind == "guid", F.col("guid")).otherwise(F.col("slug"))
+    named = cat.addons.where(is_live("guid")).select("id", "guid", "slug", own_key.alias("key")).join(keys, "key")
+    primary = primary_author(cat.addons_users).withColumnRenamed("addon_id", "id")
+    return named.join(primary, "id", "left").select(*resolve.RESULT_COLUMNS, kind.alias("kind"))
 
 
 def list_authors_by_id(spark: SparkSession, folder: str) -> DataFrame:
