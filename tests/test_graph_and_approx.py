@@ -151,4 +151,5 @@ def test_learned_classifier_held_out_accuracy(spark, sf001):
 
 
 def test_learned_classifier_without_labels(spark, sf0001):
-    assert list_reports.learned_kind_classifier(spark, sf0001).count() >= 0
+    rows = list_reports.learned_kind_classifier(spark, sf0001).collect()
+    assert all(0 <= r.learned_correct <= r.n_test for r in rows)
