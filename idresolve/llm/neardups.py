@@ -34,9 +34,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from idresolve.llm.linked import linked_groups
 from idresolve.llm.stored import stored
 from idresolve.llm.textarrays import shingle_sets, texts
-from idresolve.operators.graph import connected_components
 
 COLLECTION = 10
 ROWS = 3
@@ -210,7 +210,7 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, id
     central = members.join(centre, "bucket").groupBy("id").agg(F.max("centre").alias("centre"))
     compared = [stored(central.where("id != centre.id").select(F.col("centre.id").alias("u"), F.col("id").alias("v")))]
     confirmed = [links(compared[0])]
-    component = stored(connected_components(confirmed[0]))
+    component = linked_groups(confirmed[0])
     for low, high in ((1, LEADERS // 5), (LEADERS // 5 + 1, LEADERS)):
         placed = members.join(component.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
             "component", F.coalesce("component", "id")
@@ -219,12 +219,12 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, id
         compared.append(stored(pairs.join(reduce(DataFrame.unionByName, compared), ["u", "v"], "left_anti")))
         confirmed.append(links(compared[-1]))
         if not confirmed[-1].isEmpty():
-            component = stored(connected_components(reduce(DataFrame.unionByName, confirmed)))
+            component = linked_groups(reduce(DataFrame.unionByName, confirmed))
 
     large = matched.where(F.col("n") > LEADERS).select("bucket", "id").join(centre, "bucket")
     ties = stored(large.where("id != centre.id").select(F.col("centre.id").alias("u"), F.col("id").alias("v")).distinct())
     if not ties.isEmpty():
-        family = stored(connected_components(ties).select(F.col("node").alias("id"), F.col("component").alias("family")))
+        family = linked_groups(ties).select(F.col("node").alias("id"), F.col("component").alias("family"))
         known = family.join(centrality, "id").join(component.select(F.col("node").alias("id"), "component"), "id", "left")
         own = F.coalesce("component", "id")
         origins = known.groupBy("family").agg(
@@ -236,7 +236,7 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, id
         differences = stored(with_texts(pairs).mapInArrow(partial(_differences, size=size, percent=percent), schema))
         confirmed.append(differences.where("linked").select("u", "v"))
         confirmed.append(links(stored(_pairs_by_difference(differences, component, percent))))
-        component = stored(connected_components(reduce(DataFrame.unionByName, confirmed)))
+        component = linked_groups(reduce(DataFrame.unionByName, confirmed))
 
     of_class = classes.join(component.withColumnRenamed("node", "id"), "id", "left").select(
         *same_set, F.coalesce("component", "id").alias("component_id")
