@@ -10,7 +10,7 @@ with the defaults.
 Documents with equal sets are one class and only its smallest id is compared. The first
 comparison is with the most central document of all its table buckets, the one with the
 most matches over all tables: in a family of edited copies that is the text closest to
-the original. Further rounds compare the members of a bucket with its ``LEADERS`` most
+the original. The second compares the members of a bucket with its ``LEADERS`` most
 central ones, in other components only and no pair twice. So every pair of a bucket of up
 to ``LEADERS`` members is settled.
 
@@ -142,21 +142,21 @@ def _pairs_by_difference(differences: DataFrame, component: DataFrame, percent:
 
 
 def _table_rows(classes: DataFrame) -> DataFrame:
-    """``(bucket, id)`` for every table: all pairs of a left and a right partial key."""
+    """``(id, n_shingles, bucket)`` for every table: all pairs of a left and a right partial key."""
     left, right = F.slice("keys", 1, COLLECTION), F.slice("keys", COLLECTION + 1, COLLECTION)
     pairs = F.flatten(F.transform(left, lambda a, i: F.transform(right, lambda b, j: F.xxhash64(i, j, a, b))))
-    return classes.select("id", F.explode(pairs).alias("bucket"))
+    return classes.select("id", F.col("n_shingles").cast("int").alias("n_shingles"), F.explode(pairs).alias("bucket"))
 
 
-def _pairs_with_leaders(placed: DataFrame, low: int, high: int, percent: int) -> DataFrame:
+def _pairs_with_leaders(placed: DataFrame, percent: int) -> DataFrame:
     """``(u, v)``: members ``v`` with the leaders ``u`` of their buckets that they may still be linked to.
 
-    The leaders are the members ``low`` to ``high`` of a bucket by centrality. They travel as
-    one short array a bucket, so that two documents that share many buckets do not meet
+    The leaders are the ``LEADERS`` most central members of a bucket. They travel as one
+    short array a bucket, so that two documents that share many buckets do not meet
     in a row for each. Sets of too different sizes cannot share enough of their union.
     """
     order = Window.partitionBy("bucket").orderBy(F.desc("weight"), F.desc("id"))
-    first = placed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= high).where(F.col("rank") >= low)
+    first = placed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEADERS)
     leaders = stored(first.groupBy("bucket").agg(F.collect_list(F.struct("weight", "id", "component", "n_shingles")).alias("leaders")))
     size = F.col("n_shingles")
 
@@ -189,11 +189,10 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, id
 
     rows = _table_rows(classes)
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    matched = stored(rows.join(shared, "bucket"))
-    centrality = matched.groupBy("id").agg(F.sum("n").alias("weight")).join(classes.select("id", "n_shingles"), "id")
-    members = stored(matched.select("bucket", "id").join(centrality, "id"))
+    of_member = Window.partitionBy("id")
+    members = stored(rows.join(shared, "bucket").withColumn("weight", F.sum("n").over(of_member)))
     bodies = stored(
-        docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).join(centrality.select("id"), "id")
+        docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).join(members.select("id").distinct(), "id")
     )
     check = partial(_confirm, size=size, percent=percent)
 
@@ -208,24 +207,20 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, id
 
     centre = stored(members.groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("centre")))
     central = members.join(centre, "bucket").groupBy("id").agg(F.max("centre").alias("centre"))
-    compared = [stored(central.where("id != centre.id").select(F.col("centre.id").alias("u"), F.col("id").alias("v")))]
-    confirmed = [links(compared[0])]
+    with_centre = stored(central.where("id != centre.id").select(F.col("centre.id").alias("u"), F.col("id").alias("v")))
+    confirmed = [links(with_centre)]
     component = linked_groups(confirmed[0])
-    for low, high in ((1, LEADERS // 5), (LEADERS // 5 + 1, LEADERS)):
-        placed = members.join(component.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
-            "component", F.coalesce("component", "id")
-        )
-        pairs = _pairs_with_leaders(placed, low, high, percent)
-        compared.append(stored(pairs.join(reduce(DataFrame.unionByName, compared), ["u", "v"], "left_anti")))
-        confirmed.append(links(compared[-1]))
-        if not confirmed[-1].isEmpty():
-            component = linked_groups(reduce(DataFrame.unionByName, confirmed))
+    placed = members.join(component.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id")
+    )
+    confirmed.append(links(_pairs_with_leaders(placed, percent).join(with_centre, ["u", "v"], "left_anti")))
+    component = linked_groups(reduce(DataFrame.unionByName, confirmed))
 
-    large = matched.where(F.col("n") > LEADERS).select("bucket", "id").join(centre, "bucket")
+    large = members.where(F.col("n") > LEADERS).select("bucket", "id").join(centre, "bucket")
     ties = stored(large.where("id != centre.id").select(F.col("centre.id").alias("u"), F.col("id").alias("v")).distinct())
     if not ties.isEmpty():
         family = linked_groups(ties).select(F.col("node").alias("id"), F.col("component").alias("family"))
-        known = family.join(centrality, "id").join(component.select(F.col("node").alias("id"), "component"), "id", "left")
+        known = family.join(members.groupBy("id").agg(F.max("weight").alias("weight")), "id").join(component.select(F.col("node").alias("id"), "component"), "id", "left")
         own = F.coalesce("component", "id")
         origins = known.groupBy("family").agg(
             F.max(F.struct("weight", "id")).alias("origin"), F.min(own).alias("low"), F.max(own).alias("high")
@@ -235,7 +230,7 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, id
         schema = "u long, v long, linked boolean, own long, spare long, items array<long>"
         differences = stored(with_texts(pairs).mapInArrow(partial(_differences, size=size, percent=percent), schema))
         confirmed.append(differences.where("linked").select("u", "v"))
-        confirmed.append(links(stored(_pairs_by_difference(differences, component, percent))))
+        confirmed.append(links(_pairs_by_difference(differences, component, percent)))
         component = linked_groups(reduce(DataFrame.unionByName, confirmed))
 
     of_class = classes.join(component.withColumnRenamed("node", "id"), "id", "left").select(
