@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from idresolve.operators import suggest
 from idresolve.operators.snapshot import broken_references, wide_addons
 from idresolve.operators.successors import takeover_ends
-from idresolve.operators.suggest import closest_texts, suggestions
+from idresolve.operators.suggest import closest_texts, suggestions, texts_in_reach
 from idresolve.plans.catalog_jobs import run_catalog_snapshot_job
 from tests.conftest import rows_of
 
@@ -32,7 +34,9 @@ def test_takeovers_lead_to_the_last_holder(spark):
     assert found[5][0] in (5, 6) and found[6][0] in (5, 6) and found[11][0] in (5, 6) and found[9][0] == 9
 
 
-def test_closest_texts_agree_with_comparing_all_pairs(spark):
+@pytest.mark.parametrize("crowded", [suggest.CROWDED, 1])
+def test_closest_texts_agree_with_comparing_all_pairs(spark, monkeypatch, crowded):
+    monkeypatch.setattr(suggest, "CROWDED", crowded)
     draw = random.Random(5)
     word = lambda: "".join(draw.choice("abé😀") for _ in range(draw.randint(0, 11)))
     texts = sorted({word() for _ in range(150)} | {"privacy-badger@works.test"})
@@ -46,6 +50,16 @@ def test_closest_texts_agree_with_comparing_all_pairs(spark):
     assert rows_of(closest_texts(as_rows(values, "value"), as_rows(texts, "text"))) == sorted(want)
 
 
+def test_texts_that_differ_in_a_number_do_not_all_meet(spark):
+    def met(n: int) -> int:
+        # made-up guids, all alike but for their number
+        guids = lambda first, name: spark.range(n).selectExpr(f"format_string('%06d@example-addon.test', id * 37 + {first}) as {name}")
+        return texts_in_reach(guids(5, "value"), guids(0, "text")).distinct().count()
+
+    few, many = met(500), met(2000)
+    assert many < 6 * few and many < 2000 * 2000 / 20
+
+
 def test_suggestions_name_every_tied_addon(spark):
     live = spark.createDataFrame([("slug", "tabs", 1), ("slug", "tabs", 2), ("guid", "@tab", 3), ("slug", "known", 4)], "kind string, key string, id long")
     lines = spark.createDataFrame([("tab",), ("known",), ("nothing like it",)], "line string")
