@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from idresolve.functions.expressions import is_live
 from idresolve.operators.catalog import addon_keys, live_addons, webext_addon_ids
-from idresolve.operators.resolve import ADDON_KINDS, RESULT_COLUMNS, rows_from_matches
+from idresolve.operators.resolve import ADDON_KINDS, RESULT_COLUMNS
 from idresolve.sources.tables import Catalog
 
 
@@ -25,19 +25,30 @@ def _entry(kind: str = "kind", key: str = "key") -> Column:
     return F.concat_ws(":", kind, key)
 
 
+#: Entries that the add-ons of one author are dealt over, so that no bucket gets all of a prolific one's.
+AUTHOR_PARTS = 16
+
+
+def _author_entry(part: Column) -> Column:
+    return F.concat_ws(":", _entry(), part)
+
+
 def key_index_rows(cat: Catalog) -> DataFrame:
-    """``(entry, id, guid, slug, user_id, webext)``: one row per key that names a live add-on.
+    """``(entry, id, guid, slug, user_id, webext, first)``: one row per key that names a live add-on.
 
-    Under kind ``user_id`` an add-on is filed by each of its authors at position 0.
+    Under kind ``user_id`` an add-on is filed by each of its authors at position 0; ``first`` is
+    the smallest of them, and null under the other kinds.
     """
     live = live_addons(cat).join(webext_addon_ids(cat).withColumn("webext", F.lit(True)), "id", "left")
     live = live.withColumn("webext", F.coalesce("webext", F.lit(False)))
     by_value = addon_keys(live, ADDON_KINDS, ["guid", "slug", "user_id", "webext"])
     firsts = cat.addons_users.where(F.col("position") == 0).select(F.col("addon_id").alias("id"), "user_id").distinct()
-    by_author = live.where(is_live("guid")).drop("user_id").join(firsts, "id")
-    by_author = by_author.select(F.lit("user_id").alias("kind"), F.col("user_id").cast("string").alias("key"), *RESULT_COLUMNS, "webext")
-    rows = by_value.select("kind", "key", *RESULT_COLUMNS, "webext").unionByName(by_author)
-    return rows.select(_entry().alias("entry"), *RESULT_COLUMNS, "webext")
+    by_author = live.where(is_live("guid")).distinct().withColumnRenamed("user_id", "first").join(firsts, "id")
+    by_author = by_author.withColumns({"kind": F.lit("user_id"), "key": F.col("user_id").cast("string")})
+    part = F.pmod(F.xxhash64("id"), F.lit(AUTHOR_PARTS)).cast("string")
+    columns = [*RESULT_COLUMNS, "webext"]
+    rows = by_value.select(_entry().alias("entry"), *columns, F.lit(None).cast("bigint").alias("first"))
+    return rows.unionByName(by_author.select(_author_entry(part).alias("entry"), *columns, "first"))
 
 
 def write_key_index(cat: Catalog, table: str, path: str, buckets: int = 200) -> DataFrame:
@@ -60,7 +71,16 @@ def convert_by_index(keys: DataFrame, index: DataFrame, group: Sequence[str] = (
     ``webext`` may name a boolean column of ``keys``, constant within a group: where it is
     true, only WebExtension add-ons count.
     """
-    flag = F.col(webext) if webext else F.lit(False)
-    wanted = keys.where(F.col("key").isNotNull()).select(*group, "kind", _entry().alias("entry"), flag.alias("_only")).distinct()
-    matches = wanted.join(index, "entry").where(~F.coalesce("_only", F.lit(False)) | F.col("webext"))
-    return rows_from_matches(matches, group).select(*group, *RESULT_COLUMNS)
+    flag = F.coalesce(F.col(webext), F.lit(False)) if webext else F.lit(False)
+    wanted = keys.where(F.col("key").isNotNull()).select(*group, "kind", "key", flag.alias("_only")).distinct()
+    parts = F.transform(F.sequence(F.lit(0), F.lit(AUTHOR_PARTS - 1)), lambda part: _author_entry(part.cast("string")))
+    entries = F.when(F.col("kind") == "user_id", parts).otherwise(F.array(_entry()))
+    asked = wanted.select(*group, "_only", F.explode(entries).alias("entry"))
+    matches = asked.join(index, "entry").where(~F.col("_only") | F.col("webext"))
+    # what an add-on's first author leads to is right as it is; only later authors' add-ons are folded
+    at_once = matches.where("first is null or first = user_id")
+    later = matches.where("first < user_id").groupBy(*group, "id", "guid", "slug", "first").agg(F.min("user_id").alias("user_id"))
+    named = wanted.where(F.col("kind") == "user_id").select(*group, F.col("key").cast("bigint").alias("first"))
+    later = later.join(named, [*group, "first"], "left_anti")
+    columns = [*group, *RESULT_COLUMNS]
+    return at_once.select(columns).unionByName(later.select(columns))
