@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from idresolve.functions.expressions import is_live, lookup_key
 from idresolve.functions.patterns import TOMBSTONE_PREFIX
 from idresolve.operators.catalog import addon_keys
-from idresolve.operators.forgiving import forgiving_matches
-from idresolve.operators.resolve import RESULT_COLUMNS, rows_from_matches
-from idresolve.plans.jobs import GROUP, ListInputs, convert_rows, unmatched_lines, webext_filter, write_keyed
+from idresolve.operators.forgiving import forgiving_authors, forgiving_matches, smallest_matches
+from idresolve.operators.resolve import ADDON_KINDS, RESULT_COLUMNS
+from idresolve.plans.jobs import GROUP, ListInputs, convert_rows, flagged_keys, unmatched_lines, webext_filter, write_keyed
 
 #: Why a value gives no row, first reason first. The last one holds when no other does.
 REASONS = ("webextension", "taken_over", "no_guid", "co_author", "other_kind", "spelling", "unknown")
@@ -21,12 +21,14 @@ REASONS = ("webextension", "taken_over", "no_guid", "co_author", "other_kind", "
 def forgiving_convert(inp: ListInputs) -> DataFrame:
     """``(list_id, id, guid, slug, user_id, exact)`` for every convert list; ``exact`` rows are the plain lookup's."""
     lines = inp.keyed_lines("convert").select("list_id", "kind", "line").distinct()
-    matches = webext_filter(forgiving_matches(lines, inp.cat), inp.convert_lists(), inp.cat)
+    by_value = lines.where(F.col("kind") != "user_id")
     # several lines of a list may fold to one key
-    rows = rows_from_matches(matches.drop("line").distinct(), GROUP)
-    exact = convert_rows(inp).select("list_id", "id", F.lit(True).alias("exact"))
-    found = rows.join(exact, ["list_id", "id"], "left")
-    return found.select("list_id", *RESULT_COLUMNS, F.coalesce("exact", F.lit(False)).alias("exact"))
+    matches = webext_filter(forgiving_matches(by_value, inp.cat), inp.convert_lists(), inp.cat)
+    rows = matches.select("list_id", *RESULT_COLUMNS).distinct()
+    exact = convert_rows(inp, ADDON_KINDS).select("list_id", "id", F.lit(True).alias("exact"))
+    found = rows.join(exact, ["list_id", "id"], "left").withColumn("exact", F.coalesce("exact", F.lit(False)))
+    by_user = forgiving_authors(flagged_keys(lines, inp.convert_lists()), inp.cat)
+    return found.unionByName(by_user.drop("webext")).select("list_id", *RESULT_COLUMNS, "exact")
 
 
 def forgiving_convert_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +59,8 @@ def explain_misses(inp: ListInputs) -> DataFrame:
         F.when(F.col("position") == 0, "user_id").otherwise("co_author").alias("as"), F.col("user_id").cast("string").alias("key"), F.col("addon_id").alias("id"), "state"
     ).distinct()
     index = addon_keys(addons, carry=["state"]).withColumnRenamed("kind", "as").unionByName(by_user)
+    # only the smallest add-on of a reason is named, so a prolific author's add-ons don't meet every list
+    index = index.groupBy("as", "key", "state").agg(F.min("id").alias("id"))
     read = missed.withColumn("as", F.explode(F.array(*map(F.lit, ("id", "guid", "slug", "user_id", "co_author")))))
     read = read.withColumn("key", lookup_key(F.when(F.col("as") == "co_author", "user_id").otherwise(F.col("as")), "line"))
     live = F.col("state") == _reason("webextension")
@@ -66,7 +70,7 @@ def explain_misses(inp: ListInputs) -> DataFrame:
         .when((F.col("as") != "co_author") & live, _reason("other_kind"))
     )
     met = read.join(index, ["as", "key"]).select("list_id", "line", reason.alias("reason"), "id").where("reason is not null")
-    alike = forgiving_matches(missed, inp.cat).select("list_id", "line", _reason("spelling").alias("reason"), "id")
+    alike = smallest_matches(missed, inp.cat).select("list_id", "line", _reason("spelling").alias("reason"), "id")
     none = missed.select("list_id", "line", _reason("unknown").alias("reason"), F.lit(None).cast("bigint").alias("id"))
     first = met.unionByName(alike).unionByName(none).groupBy("list_id", "line").agg(F.min(F.struct("reason", "id")).alias("first"))
     name = F.element_at(F.array(*map(F.lit, REASONS)), F.col("first.reason") + 1)
