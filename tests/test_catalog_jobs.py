@@ -60,6 +60,14 @@ def test_texts_that_differ_in_a_number_do_not_all_meet(spark):
     assert many < 6 * few and many < 2000 * 2000 / 20
 
 
+def test_keyed_texts_are_not_broadcast(spark, capsys):
+    # a text has many keys, which Spark doesn't count when it looks for a side small enough to broadcast
+    words = spark.range(500).selectExpr("concat(id, 'word', id) as text")
+    texts_in_reach(words.withColumnRenamed("text", "value"), words).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_suggestions_name_every_tied_addon(spark):
     live = spark.createDataFrame([("slug", "tabs", 1), ("slug", "tabs", 2), ("guid", "@tab", 3), ("slug", "known", 4)], "kind string, key string, id long")
     lines = spark.createDataFrame([("tab",), ("known",), ("nothing like it",)], "line string")
