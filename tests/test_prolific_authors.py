@@ -71,3 +71,13 @@ def test_keys_with_rows_have_one_row_a_key(spark):
     cat = _catalog(spark, [(addon, 5, 0) for addon in range(60)])
     keys = spark.createDataFrame([(1, False, "user_id", "5"), (2, True, "user_id", "5"), (3, False, "user_id", "9")], "list_id long, webext boolean, kind string, key string")
     assert rows_of(resolve.keys_with_rows(keys, cat, FLAGGED, "webext")) == [(1, False, "user_id", "5")]
+
+
+def test_parts_of_a_lookup_settle_to_the_whole(spark, made_up):
+    *_, link_rows, user_rows, addon_rows = made_up
+    parts = lambda rows: resolve.linked_parts(rows, link_rows, addon_rows, FLAGGED, "webext")
+    even = F.col("user_id") % 2 == 0
+    both = parts(user_rows.where(even)).unionByName(parts(user_rows.where(~even)))
+    whole = resolve.linked_addons(user_rows, link_rows, addon_rows, FLAGGED, "webext")
+    assert rows_of(resolve.settled(both, user_rows, FLAGGED).select(*whole.columns)) == rows_of(whole)
+    assert both.count() > whole.count()
