@@ -84,3 +84,11 @@ def test_long_list_is_spread_over_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_export_headers_need_no_result_rows(spark, sf0001):
+    inp = jobs.ListInputs.load(spark, sf0001)
+    rows = jobs.convert_rows(inp)
+    headers = lambda printed: sorted(printed.where("is_header").collect())
+    want = headers(jobs.printed_rows(inp, rows))
+    assert want and headers(jobs.printed_rows(inp, rows.limit(0), jobs.convert_counts(inp))) == want
