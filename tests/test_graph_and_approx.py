@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from idresolve.operators import graph
 from idresolve.plans import author_reports, list_reports
 from tests.conftest import duck
 
@@ -97,6 +98,17 @@ def _within(est, exact, tight=0.05, loose=0.15, share=0.99):
     assert sum(e <= tight for e in errs) >= share * len(errs)
 
 
+def test_components_need_only_addon_ids(spark, monkeypatch):
+    """Made-up links: the graph has no users as nodes, and an add-on that shares no author stays alone."""
+    seen = []
+    find = graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda edges: seen.append(edges) or find(edges))
+    links = spark.createDataFrame([(5, 1), (3, 1), (3, 2), (9, 2), (7, 4), (8, None), (6, None)], "addon_id long, user_id long")
+    got = {(r.id, r.component) for r in graph.components(links).collect()}
+    assert got == {(3, 3), (5, 3), (9, 3), (7, 7), (6, 6), (8, 6)}
+    assert dict(seen[0].dtypes) == {"u": "bigint", "v": "bigint"}
+
+
 def test_approx_distinct_values_per_list(spark, sf001):
     con = duck(sf001)
     exact = dict(con.execute("SELECT list_id, count(DISTINCT line) FROM id_lines WHERE line <> '' GROUP BY 1").fetchall())
