@@ -92,3 +92,10 @@ def test_export_headers_need_no_result_rows(spark, sf0001):
     headers = lambda printed: sorted(printed.where("is_header").collect())
     want = headers(jobs.printed_rows(inp, rows))
     assert want and headers(jobs.printed_rows(inp, rows.limit(0), jobs.convert_counts(inp))) == want
+
+
+def test_report_splits_up_lines_once(spark, sf0001, capsys):
+    """Every use of the submitted lines filters them alike, so that their shuffle is made once."""
+    jobs.list_report_job(spark, sf0001).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
+    assert "xxhash64(line_no" in plan and "isnotnull(pmod" not in plan
