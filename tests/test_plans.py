@@ -99,3 +99,16 @@ def test_report_splits_up_lines_once(spark, sf0001, capsys):
     jobs.list_report_job(spark, sf0001).explain("extended")
     plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
     assert "xxhash64(line_no" in plan and "isnotnull(pmod" not in plan
+
+
+def test_flags_come_with_the_kind(spark, sf0001, capsys):
+    """The flag costs no further join, which would bring all lines of a long list into one task."""
+    inp = jobs.ListInputs.load(spark, sf0001)
+    joins = []
+    for lines in (inp.keyed_lines("convert"), inp.flagged_lines("convert")):
+        lines.explain("extended")
+        joins.append(capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].count("Join "))
+    assert joins[0] == joins[1] > 0
+    flags = {r.list_id: bool(r.webext) for r in inp.convert_lists().collect()}
+    got = {(r.list_id, r.webext) for r in inp.flagged_lines("convert").select("list_id", "webext").distinct().collect()}
+    assert {f for _, f in got} == {True, False} and all(flags[i] == f for i, f in got)
