@@ -46,8 +46,7 @@ def explain_misses(inp: ListInputs) -> DataFrame:
     Every missed value is read as all four kinds at once and meets one index of all add-ons,
     live or not. ``id`` is the smallest add-on that the reason speaks of.
     """
-    kinds = inp.keyed_lines("convert").select("list_id", "kind").distinct()
-    missed = unmatched_lines(inp).join(kinds, "list_id").select("list_id", "kind", "line")
+    missed = unmatched_lines(inp, ["list_id", "kind", "line"])
     state = (
         F.when(is_live("guid"), _reason("webextension"))
         .when(F.col("guid").startswith(TOMBSTONE_PREFIX), _reason("taken_over"))

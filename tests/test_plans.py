@@ -112,3 +112,11 @@ def test_flags_come_with_the_kind(spark, sf0001, capsys):
     flags = {r.list_id: bool(r.webext) for r in inp.convert_lists().collect()}
     got = {(r.list_id, r.webext) for r in inp.flagged_lines("convert").select("list_id", "webext").distinct().collect()}
     assert {f for _, f in got} == {True, False} and all(flags[i] == f for i, f in got)
+
+
+def test_missed_values_carry_their_kind(spark, sf0001):
+    inp = jobs.ListInputs.load(spark, sf0001)
+    kinds = {r.list_id: r.kind_used for r in inp.kind_used().collect()}
+    got = sorted(tuple(r) for r in jobs.unmatched_lines(inp, ["list_id", "kind", "line"]).collect())
+    want = sorted((r.list_id, kinds[r.list_id], r.line) for r in jobs.unmatched_lines(inp).collect())
+    assert got == want != []
