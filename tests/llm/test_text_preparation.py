@@ -5,6 +5,7 @@ All texts, calls and urls here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import re
@@ -13,7 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from idresolve.llm import languages, maxent, mixing, neardups, neighbours, repeats, toolcalls, toxicity, urlrules
+from idresolve.llm import languages, maxent, mixing, neardups, neighbours, queries, repeats, toolcalls, toxicity, urlrules
 from idresolve.llm.contamination import contained_items
 
 DOCS = "doc_id long, text string, source string, score double"
@@ -75,6 +76,18 @@ def test_repeated_words_ignore_case_and_spacing(spark):
     assert {r.row.doc_id: bytes(r.kept).decode() for r in found.collect()} == {1: "alone here  end", 2: "other ", 3: "nothing shared"}
 
 
+def test_documents_come_back_without_their_repeated_passages(spark, tmp_path):
+    rng = random.Random(4)
+    passage, other = prose(rng, 200)[:450], prose(rng, 200)[:399]
+    # é and © end in the same byte, which is part of the repeated 400
+    rows = [(1, f"alone {passage} here"), (2, passage), (3, None), (4, f"é{other}"), (5, f"©{other}!"), (6, "é stays")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in queries.without_repeated_passages(spark, str(tmp_path)).collect()}
+    assert {k: r.text for k, r in found.items()} == {1: "alone  here", 2: "", 3: None, 4: "\ufffd", 5: "\ufffd!", 6: "é stays"}
+    assert found[1].kept_sha256 == hashlib.sha256(b"alone  here").hexdigest()
+    assert [(found[k].n_bytes, found[k].n_removed) for k in (2, 3, 4)] == [(450, 450), (0, 0), (401, 400)]
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(5)
     texts = []
