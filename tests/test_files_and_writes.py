@@ -49,6 +49,13 @@ def test_line_numbers_survive_file_splits(spark):
     assert len(got) == len(want)
 
 
+def test_lines_of_a_long_file_are_not_brought_together(spark, tmp_path):
+    (tmp_path / "1.txt").write_text("a\nb\n")
+    lines = read_line_files(spark, str(tmp_path))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_write_text_puts_header_first(spark):
     rows = spark.createDataFrame(
         [(1, i, f"{i},x") for i in range(200)] + [(2, 0, "only")], "list_id long, id long, slug string"
