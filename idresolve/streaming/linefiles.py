@@ -11,28 +11,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from idresolve.sources.linefiles import DEFAULT_LIST_ID_PATTERN
+from idresolve.sources.linefiles import DEFAULT_LIST_ID_PATTERN, lines_before, placed_in_blocks
 from idresolve.streaming.landing import append_batch, read_table_or_none
 
 
 def number_lines(pieces: DataFrame) -> DataFrame:
     """``(file, line_no, line)`` from what stands between line feeds (``value``), with its file, block and file size.
 
-    A carriage return ends a line too, and one before a line feed belongs to it. No window spans
-    more than one block of a file, but for sums with one row a block.
+    A carriage return ends a line too, and one before a line feed belongs to it. Lines stay in the
+    task that reads them; what they need to know of other blocks is at most a row per file and split.
     """
-    ordered = pieces.withColumn("at", F.monotonically_increasing_id())
-    lines = F.split(F.regexp_replace("value", r"\r\z", ""), "\r")
-    within = Window.partitionBy("file", "block").orderBy("at")
-    placed = ordered.withColumn("lines", lines).withColumn("before", F.sum(F.size("lines")).over(within) - F.size("lines"))
-    blocks = placed.groupBy("file", "block", "size").agg(F.sum(F.size("lines")).alias("n"), F.sum(F.octet_length("value") + F.lit(1)).alias("bytes"))
-    of_file = Window.partitionBy("file")
-    earlier = F.sum("n").over(of_file.orderBy("block")) - F.col("n")
+    counted = pieces.withColumn("lines", F.split(F.regexp_replace("value", r"\r\z", ""), "\r")).withColumn("n", F.size("lines"))
+    blocks = counted.groupBy("file", "block", "size").agg(F.sum("n").alias("n"), F.sum(F.octet_length("value") + F.lit(1)).alias("bytes"))
     # Spark's reader drops a byte order mark; the file is then longer than what was read of it
-    marked = F.col("size") - F.sum("bytes").over(of_file) > 1
-    starts = blocks.select("file", "block", earlier.alias("earlier"), marked.alias("marked"))
-    each = placed.join(starts, ["file", "block"]).select("file", "earlier", "before", "marked", F.posexplode("lines").alias("place", "line"))
-    number = F.col("earlier") + F.col("before") + F.col("place") + 1
+    marked = F.col("size") - F.sum("bytes").over(Window.partitionBy("file")) > 1
+    starts = lines_before(blocks).select("file", "block", "earlier", marked.alias("marked")).where("block > 0 or marked")
+    placed = placed_in_blocks(counted.select("file", "block", "n", "lines")).join(F.broadcast(starts), ["file", "block"], "left")
+    each = placed.select("file", "earlier", "before", "marked", F.posexplode("lines").alias("place", "line"))
+    number = F.coalesce("earlier", F.lit(0)) + F.col("before") + F.col("place") + 1
     first = F.col("marked") & (number == 1)
     return each.select("file", number.alias("line_no"), F.when(first, F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")).alias("line"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from idresolve.streaming.linefiles import LineFiles
+from idresolve.streaming.linefiles import LineFiles, number_lines
 
 FILES = {
     1: b"a\nb\r\nc\rd\n\n e \n",
@@ -40,3 +40,9 @@ def test_lines_are_landed_once_over_restarts(spark, tmp_path):
     for r in job.result(spark).orderBy("list_id", "line_no").collect():
         found.setdefault(r.list_id, []).append((r.line_no, r.line))
     assert found == {k: list(enumerate(lines(data), 1)) for k, data in {**FILES, 7: long}.items() if data}
+
+
+def test_lines_are_numbered_where_they_are_read(spark):
+    pieces = spark.createDataFrame([("a", "1.txt", 0, 2)], "value string, file string, block long, size long")
+    plan = number_lines(pieces)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
