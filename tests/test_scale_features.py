@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from idresolve.functions.expressions import line_kind
 from idresolve.operators import learn, resolve
 from idresolve.operators.heavy import join_split
-from idresolve.operators.lines import line_keys
+from idresolve.operators.lines import line_keys, with_settings
 from idresolve.operators.lookup import identifier_list, lookup, partition_list
 from idresolve.plans import jobs, list_reports
 from idresolve.sources.keyindex import convert_by_index, write_key_index
@@ -103,3 +103,12 @@ def test_printed_text_comes_from_the_written_rows(spark, sf0001, tmp_path):
         want = jobs.export_job(spark, sf0001).join(lists, "list_id", "left_semi").select("text")
         written = spark.read.text(paths["text"]).select("value")
         assert written.count() == want.count() and rows_of(written) == rows_of(want)
+
+
+def test_lines_are_not_sorted_to_find_their_settings(spark):
+    lines = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "list_id long, line_no long, line string")
+    settings = spark.createDataFrame([(1, "x"), (3, "y")], "list_id long, job string")
+    joined = with_settings(lines, settings)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(tuple(r) for r in joined.collect()) == [(1, 1, "a", "x"), (1, 2, "b", "x")]
